@@ -26,7 +26,8 @@ def ordered_fold(df: DataFrame, key: list[str], order: list[str],
 
     The step gets consecutive pandas batches of one partition (rows of a key are
     contiguous and ordered, and may continue into the next batch) and returns the
-    output rows of each batch.
+    output rows of each batch. A step with a ``finish`` method is called once more
+    at the end of the partition, to emit what it still holds for the last key.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(n, *key).sortWithinPartitions(*key, *order)
@@ -37,5 +38,10 @@ def ordered_fold(df: DataFrame, key: list[str], order: list[str],
             out = step(pdf)
             if out is not None and len(out):
                 yield out
+        finish = getattr(step, "finish", None)
+        if finish is not None:
+            out = finish()
+            if out is not None and len(out):
+                yield out
 
     return ordered.mapInPandas(run, schema)
