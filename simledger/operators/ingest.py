@@ -21,8 +21,7 @@ from simledger.catalog import (AS_OF, CALL_STATUSES, CUSTOMER_MIN_AGE, DAY_MICRO
                                MESSAGE_STATUSES, ROLES, SNAPSHOT_TABLES, TABLES, USAGE_FEEDS)
 from simledger.functions.columns import first_reason, too_long, younger_than
 from simledger.functions.first_come import accept_first_come, earliest_per_key
-from simledger.operators.quality import admit_in_order
-from simledger.sources.tables import SEQ, read_table, write_parquet
+from simledger.sources.tables import SEQ, read_table, table_path, write_parquet
 from simledger.session import run_dir
 
 FEED_KIND = {"topups": "topup", "calls": "call", "messages": "message", "data_sessions": "data"}
@@ -392,17 +391,108 @@ def run_ingest_usage_feeds(spark: SparkSession, path: str, out: str | None = Non
     return result
 
 
-def run_apply_defaults(spark: SparkSession, path: str, requests: DataFrame | None = None,
-                       as_of: dt.date = AS_OF) -> DataFrame:
-    """Fill defaults of SIM activation requests (``requests``, or the SIM list's
-    code, phone and owner columns)."""
-    if requests is None:
-        requests = read_table(spark, path, "active_sims").select("sim_code", "phone", "tax_code")
-    return apply_defaults(requests, "active_sims", as_of)
+# ---------------------------------------------------------------- generic validated append
+
+_PRIOR = -(1 << 62)
+
+
+def _with_seq(df: DataFrame) -> DataFrame:
+    return df if SEQ in df.columns else df.withColumn(SEQ, F.lit(0).cast("long"))
+
+
+def validate_rows(store: dict[str, DataFrame], table: str, rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Label new ``rows`` of ``table`` by every rule of the table, its references
+    into ``store`` and its keys against the stored rows (which come first)."""
+    names = TABLES[table].names
+    stored = store.get(table)
+    batch = _with_seq(apply_defaults(rows, table, as_of)).withColumn("_prior", F.lit(False))
+    both = batch
+    if stored is not None:
+        prior = _with_seq(stored).select(*names, (F.col(SEQ) + F.lit(_PRIOR)).alias(SEQ)).withColumn("_prior", F.lit(True))
+        both = prior.unionByName(batch.select(*names, SEQ, "_prior"))
+    s = {k: _with_seq(v) for k, v in store.items()}
+    empty = {t: s.get(t, rows.sparkSession.createDataFrame([], TABLES[t].schema).withColumn(SEQ, F.lit(0).cast("long")))
+             for t in ("persons", "employees", "plans", "active_sims")}
+    if table == "persons":
+        out = ingest_persons(both, as_of)
+    elif table == "employees":
+        out = ingest_employees(both, empty["persons"], as_of)
+    elif table == "contracts":
+        out = ingest_contracts(both, empty["employees"])
+    elif table == "plans":
+        out = ingest_plans(both)
+    elif table == "active_sims":
+        out = ingest_sims(both, empty["persons"])
+    elif table == "inactive_sims":
+        out = ingest_archived_sims(both, empty["persons"], as_of)
+    elif table == "active_offers":
+        out = ingest_offers(both, empty["plans"], empty["active_sims"])
+    elif table == "inactive_offers":
+        out = ingest_archived_offers(both, empty["plans"], empty["active_sims"], as_of)
+    elif table in USAGE_FEEDS:
+        out = validate_feed(both, table, empty["active_sims"])
+    else:
+        raise ValueError(f"no validated append for {table}")
+    return out.filter(~F.col("_prior")).drop("_prior")
+
+
+def append_validated(store: dict[str, DataFrame], table: str, rows: DataFrame,
+                     as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Validated append: returns (the table with the accepted rows appended, rejects)."""
+    labelled = validate_rows(store, table, rows, as_of).checkpoint()
+    names = TABLES[table].names
+    accepted = labelled.filter(F.col("reason").isNull()).select(*names, SEQ)
+    stored = store.get(table)
+    new_table = accepted if stored is None else _with_seq(stored).select(*names, (F.col(SEQ) + F.lit(_PRIOR)).alias(SEQ)) \
+        .unionByName(accepted)
+    return new_table, labelled.filter(F.col("reason").isNotNull())
+
+
+def run_append_validated(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Bulk-load a snapshot into an empty store, table by table, parents first, each
+    through the validated append. Returns rows per table and reason (null = accepted)."""
+    out = out or run_dir(spark, "append_validated")
+    store: dict[str, DataFrame] = {}
+    summary = None
+    for t in SNAPSHOT_TABLES:
+        rows = read_table(spark, path, t, ordered=True)
+        new_table, rejects = append_validated(store, t, rows, as_of)
+        write_parquet(new_table.drop(SEQ), table_path(out, t))
+        write_parquet(rejects, f"{out}/quarantine/{t}")
+        store[t] = read_table(spark, out, t, ordered=True)
+        acc = store[t].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(t).alias("table_name"), F.lit(None).cast("string").alias("reason"), "rows")
+        rej = spark.read.parquet(f"{out}/quarantine/{t}").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")) \
+            .select(F.lit(t).alias("table_name"), "reason", "rows")
+        part = acc.unionByName(rej)
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
+
+
+# ---------------------------------------------------------------- loading a snapshot
+
+def load_tables(db: dict[str, DataFrame]) -> DataFrame:
+    """Row and null-cell counts per table, each counted in one scan."""
+    out = None
+    for t, df in db.items():
+        nulls = sum((F.col(c).isNull().cast("long") for c in TABLES[t].names), F.lit(0).cast("long"))
+        part = df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells")) \
+            .select(F.lit(t).alias("table_name"), "row_count", "null_cells")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Read the twelve snapshot tables with their declared schemas, register each as a
+    view of its name, and report their sizes."""
+    from simledger.sources.tables import load_snapshot, publish
+
+    db = load_snapshot(spark, path)
+    publish(db)
+    return load_tables(db)
 
 
-def run_assign_serial_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Hire every registered person not yet employed, numbering them in registration order."""
-    persons = read_table(spark, path, "persons", ordered=True)
-    employees = read_table(spark, path, "employees")
-    return assign_serial_ids(new_hires(persons, employees), employees).select("tax_code", "employee_id")
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    + " + ".join(f"(count(*) - count({c}))" for c in TABLES[t].names) + f" AS null_cells FROM {t}"
+    for t in SNAPSHOT_TABLES)

@@ -239,3 +239,53 @@ def run_rekey_persons(spark: SparkSession, path: str, mapping: DataFrame, out: s
     outcomes = moved.outcomes.checkpoint()
     _write_tables(moved.tables, out)
     return outcomes
+
+
+# ---------------------------------------------------------------- the same moves in SQL
+
+def _offer_move_sql(where: str) -> str:
+    return f"""
+SELECT o.plan_name, o.sim_code, o.activated_on, DATE '2025-02-01' AS deactivated_on,
+  CASE WHEN o.activated_on IS NULL OR o.activated_on > DATE '2025-02-01' THEN 'bad_dates'
+       WHEN EXISTS (SELECT 1 FROM inactive_offers i WHERE i.plan_name = o.plan_name AND i.sim_code = o.sim_code
+                    AND i.activated_on = o.activated_on) THEN 'duplicate'
+       ELSE 'archived' END AS outcome
+FROM active_offers o WHERE {where}
+"""
+
+
+EXPIRE_OFFERS_SQL = _offer_move_sql("o.expires_on <= DATE '2025-02-01'")
+DEACTIVATE_OFFERS_SQL = _offer_move_sql("o.plan_name = 'PROMO1'")
+
+
+def _sim_move_sql(where: str) -> str:
+    usage = " + ".join(f"(SELECT count(*) FROM {t} u WHERE u.phone = t.phone)" for t in USAGE_FEEDS)
+    return f"""
+WITH t AS (
+  SELECT s.sim_code, s.phone,
+    CASE WHEN s.activated_on IS NULL OR s.activated_on > DATE '2025-02-01' THEN 'bad_dates'
+         WHEN s.sim_code IN (SELECT sim_code FROM inactive_sims) THEN 'duplicate'
+         ELSE 'archived' END AS outcome
+  FROM active_sims s WHERE {where})
+SELECT sim_code, phone, outcome,
+  CASE WHEN outcome = 'archived' THEN (SELECT count(*) FROM active_offers o WHERE o.sim_code = t.sim_code)
+       + (SELECT count(*) FROM inactive_offers o WHERE o.sim_code = t.sim_code) ELSE 0 END AS offers_removed,
+  CASE WHEN outcome = 'archived' THEN {usage} ELSE 0 END AS usage_removed
+FROM t
+"""
+
+
+EXPIRE_SIMS_SQL = _sim_move_sql("s.expires_on <= DATE '2025-02-01'")
+DEACTIVATE_SIMS_SQL = _sim_move_sql("NOT EXISTS (SELECT 1 FROM persons p WHERE p.tax_code = s.tax_code)")
+
+CASCADE_SIM_DELETE_SQL = "WITH r AS (SELECT sim_code, phone FROM active_sims WHERE expires_on <= DATE '2025-02-01')\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, sum(CASE WHEN x.{k} IN (SELECT {k} FROM r) THEN 1 ELSE 0 END) AS rows_removed, "
+        f"sum(CASE WHEN x.{k} IN (SELECT {k} FROM r) THEN 0 ELSE 1 END) AS rows_kept FROM {t} x"
+        for t, k in [(t, "sim_code") for t in OFFER_TABLES] + [(t, "phone") for t in USAGE_FEEDS])
+
+FIND_BLOCKED_CHANGES_SQL = ("WITH k AS (SELECT DISTINCT tax_code FROM persons "
+                            "WHERE (DATE '2025-02-01' - birth_date) * 4 < 1461 * 12)\n" + "\nUNION ALL\n".join(
+                                f"SELECT tax_code, '{t}' AS table_name, count(*) AS child_rows FROM {t} "
+                                f"WHERE tax_code IN (SELECT tax_code FROM k) GROUP BY tax_code"
+                                for t in ("employees", "active_sims", "inactive_sims")))

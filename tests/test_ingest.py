@@ -233,7 +233,8 @@ def test_ingest_usage_feeds(spark, data_dir, scale):
 
 
 def test_apply_defaults(spark, sf0001):
-    out = I.run_apply_defaults(spark, sf0001).collect()
+    sims = I.read_table(spark, sf0001, "active_sims").select("sim_code", "phone", "tax_code")
+    out = I.apply_defaults(sims, "active_sims", AS_OF).collect()
     assert out and all(r.activated_on == AS_OF and r.expires_on == dt.date(2027, 1, 22) and float(r.credit) == 0
                        for r in out)
     req = spark.createDataFrame([("S", "P", None, None)], "sim_code string, phone string, tax_code string, credit decimal(6,2)")
@@ -253,4 +254,6 @@ def test_assign_serial_ids(spark, data_dir, scale):
         if t is not None and t not in employed and t not in hires:
             hires.append(t)
     exp = [{"tax_code": t, "employee_id": top + i + 1} for i, t in enumerate(hires)]
-    _check(I.run_assign_serial_ids(spark, path), exp, ["tax_code", "employee_id"])
+    persons = I.read_table(spark, path, "persons", ordered=True)
+    employees = I.read_table(spark, path, "employees")
+    _check(I.assign_serial_ids(I.new_hires(persons, employees), employees), exp, ["tax_code", "employee_id"])
