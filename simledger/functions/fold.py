@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,7 +31,10 @@ def ordered_fold(df: DataFrame, key: list[str], order: list[str],
     at the end of the partition, to emit what it still holds for the last key.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, *key).sortWithinPartitions(*key, *order)
+    # Hash on an expression of the key rather than the key columns: an input that
+    # already claims hash partitioning on the key (a union of shuffled inputs does)
+    # could otherwise let adaptive execution drop this shuffle.
+    ordered = df.repartition(n, F.xxhash64(*key)).sortWithinPartitions(*key, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = make_step()

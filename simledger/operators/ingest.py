@@ -383,7 +383,7 @@ def run_ingest_usage_feeds(spark: SparkSession, path: str, out: str | None = Non
     for feed in USAGE_FEEDS:
         lab = validate_feed(read_table(spark, path, feed, ordered=True), feed, sims).checkpoint()
         write_parquet(lab.filter(F.col("reason").isNull()).select(*_cols(feed)), f"{out}/{feed}",
-                      partition_by=["event_date"])
+                      partition_by=["event_date"], cluster=True)
         write_parquet(lab.filter(F.col("reason").isNotNull()).select(*_cols(feed), "reason"),
                       f"{out}/quarantine/{feed}")
         part = lab.select(F.lit(FEED_KIND[feed]).alias("kind"), "phone", "event_date", "time_us", "reason")

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A union of differently coalesced shuffles must not claim its inputs' hash
+    # partitioning; with adaptive execution that claim can remove a needed shuffle.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

@@ -70,9 +70,20 @@ def publish(db: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a new folder (the write fails rather than replace existing data)."""
-    w = df.write.mode("errorifexists")
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False) -> str:
+    """Write ``df`` to a new folder (the write fails rather than replace existing data).
+
+    With ``cluster`` (for partition columns with many values, such as dates) the
+    rows are first range-partitioned on the partition columns, spread within a value by a hash of the whole row: each task then
+    writes a contiguous slice of values, so the file count stays near the task
+    count instead of tasks x values, and a large value still spans many tasks.
+    The hash is deterministic, so a recomputed task writes the same rows.
+    """
+    w = df
+    if partition_by and cluster:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        w = df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
+    w = w.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
