@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.catalog import REPORT_YEAR
+from simledger.catalog import AS_OF, REPORT_YEAR
 from simledger.functions.columns import to_cents
 from simledger.sources.tables import read_table, write_parquet
 from simledger.session import run_dir
@@ -365,6 +365,32 @@ WHERE c.duration_us = (SELECT max(c2.duration_us) FROM calls c2 WHERE c2.phone =
 """
 
 
+def dormant_sims(active_sims: DataFrame, topups: DataFrame, calls: DataFrame, messages: DataFrame,
+                 data_sessions: DataFrame, as_of: dt.date, idle_days: int = 90) -> DataFrame:
+    """Active SIMs with no top-up, call, message or data session in the ``idle_days``
+    days up to ``as_of``: their last activity date (null if never) and days idle."""
+    last = None
+    for df in (topups, calls, messages, data_sessions):
+        part = df.filter(F.col("event_date") <= F.lit(as_of)).groupBy("phone").agg(F.max("event_date").alias("_d"))
+        last = part if last is None else last.unionByName(part)
+    last = last.groupBy("phone").agg(F.max("_d").alias("last_activity"))
+    since = F.date_sub(F.lit(as_of), idle_days)
+    return (active_sims.select("sim_code", "phone", "tax_code").join(last, "phone", "left")
+            .filter(F.col("last_activity").isNull() | (F.col("last_activity") <= since))
+            .select("sim_code", "phone", "tax_code", "last_activity",
+                    F.datediff(F.lit(as_of), F.col("last_activity")).alias("days_idle")))
+
+
+DORMANT_SIMS_SQL = """
+WITH u AS (SELECT phone, event_date FROM topups UNION ALL SELECT phone, event_date FROM calls
+           UNION ALL SELECT phone, event_date FROM messages UNION ALL SELECT phone, event_date FROM data_sessions),
+l AS (SELECT phone, max(event_date) AS last_activity FROM u WHERE event_date <= DATE '2025-02-01' GROUP BY phone)
+SELECT s.sim_code, s.phone, s.tax_code, l.last_activity, CAST(DATE '2025-02-01' - l.last_activity AS INTEGER) AS days_idle
+FROM active_sims s LEFT JOIN l ON l.phone = s.phone
+WHERE l.last_activity IS NULL OR l.last_activity <= DATE '2025-02-01' - 90
+"""
+
+
 # ---------------------------------------------------------------- jobs over a snapshot folder
 
 def run_current_staff(spark: SparkSession, path: str) -> DataFrame:
@@ -434,3 +460,8 @@ def run_engaged_subscribers(spark: SparkSession, path: str, year: int = REPORT_Y
 
 def run_longest_calls(spark: SparkSession, path: str) -> DataFrame:
     return longest_calls(*(read_table(spark, path, t) for t in ("persons", "active_sims", "calls")))
+
+
+def run_dormant_sims(spark: SparkSession, path: str, as_of: dt.date = AS_OF, idle_days: int = 90) -> DataFrame:
+    names = ("active_sims", "topups", "calls", "messages", "data_sessions")
+    return dormant_sims(*(read_table(spark, path, t) for t in names), as_of=as_of, idle_days=idle_days)

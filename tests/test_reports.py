@@ -18,6 +18,7 @@ CASES = [
     ("engaged_subscribers", R.run_engaged_subscribers, R.ENGAGED_SUBSCRIBERS_SQL),
     ("longest_calls", R.run_longest_calls, R.LONGEST_CALLS_SQL),
     ("all_sim_statements", R.run_all_sim_statements, R.ALL_SIM_STATEMENTS_SQL),
+    ("dormant_sims", R.run_dormant_sims, R.DORMANT_SIMS_SQL),
 ]
 
 
