@@ -7,7 +7,7 @@ from simledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "simledger-tests", **{"spark.sql.shuffle.partitions": "8",
+    s = build_session("local[4]", "simledger-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
                                                         "spark.default.parallelism": "8"})
     s.sparkContext.setLogLevel("ERROR")
     yield s

@@ -110,3 +110,28 @@ def test_audit_snapshot_counts(spark, data_dir):
     for r in req:
         assert out[(r.table_name, r.rule)][0] == r["count"]
     assert all(v > 0 and n > 0 for v, n in out.values())
+
+
+def _conflict(ns, ne, os_, oe):
+    if ne is None and oe is None:
+        return True
+    if ne is None:
+        return oe > ns
+    if oe is None:
+        return os_ < ns
+    return os_ < ns < oe or os_ < ne < oe or (ns < os_ and ne > oe)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_admit_contracts_matches_sequential(spark, data_dir, scale):
+    import brute as B
+    from oracle import bag
+    path = f"{data_dir}/{scale}"
+    kept, exp = {}, []
+    for r in B.rows(path, "contracts"):
+        s, t, e = r["start_date"], r["tax_code"], r["end_date"]
+        ok = s is not None and t is not None and not any(_conflict(s, e, os_, oe) for os_, oe in kept.get(t, []))
+        if ok:
+            kept.setdefault(t, []).append((s, e))
+        exp.append((s, t, e, ok))
+    assert bag(Q.run_admit_contracts(spark, path).collect()) == bag(exp)
