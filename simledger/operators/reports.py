@@ -425,15 +425,16 @@ def run_all_sim_statements(spark: SparkSession, path: str, out: str | None = Non
                            partitions: int | None = None) -> DataFrame:
     """Totals per phone; the statement rows are written clustered by phone.
 
-    Rows are hash-partitioned on phone and sorted by phone and time inside each file,
-    so one phone's statement is a contiguous run in exactly one file (one folder per
-    phone would not survive millions of phones).
+    Rows are range-partitioned on (phone, date, time) and sorted the same way, so each
+    phone's statement is one ordered run over consecutive files, and a very busy
+    phone is split across several tasks instead of one (one folder per phone would
+    not survive millions of phones).
     """
     out = out or run_dir(spark, "all_sim_statements")
     rows = statement_rows(run_ledger(spark, path))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_parquet(rows.repartition(n, "phone").sortWithinPartitions("phone", "event_date", "time_us"),
-                  f"{out}/statements")
+    order = ["phone", "event_date", "time_us"]
+    write_parquet(rows.repartitionByRange(n, *order).sortWithinPartitions(*order), f"{out}/statements")
     stored = spark.read.parquet(f"{out}/statements")
     return all_sim_statements(stored)
 

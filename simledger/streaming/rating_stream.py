@@ -59,7 +59,11 @@ def _feed_stream(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def _opening(active_sims: DataFrame, active_offers: DataFrame) -> DataFrame:
-    """Per phone: opening credit in cents and its SIM's offers packed as JSON."""
+    """Per phone: opening credit in cents and its SIM's offers packed as JSON.
+
+    A SIM holds at most one offer per plan (plan and SIM are the offer's key), so the
+    packed list is bounded by the plan catalogue.
+    """
     sims, offers = rating_state(active_sims, active_offers)
     packed = (offers.groupBy("phone").agg(F.to_json(F.sort_array(F.collect_list(F.struct(
         "plan_name", "sim_code", "minutes_left", "messages_left", "data_left")))).alias("_offers")))
