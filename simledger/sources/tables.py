@@ -90,12 +90,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` at ``path`` and return a frame reading it back (cuts lineage)."""
-    write_parquet(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
