@@ -60,3 +60,13 @@ def test_longest_calls_keeps_ties(spark):
                                     "tax_code string, first_name string, last_name string, address string, birth_date date")
     out = R.longest_calls(persons, sims, calls).collect()
     assert sorted(r.status for r in out) == ["incoming", "outgoing"]
+
+
+def test_bulk_statement_agrees_with_single_statement(spark, sf001):
+    phone = "3000999111"
+    single = R.run_sim_statement(spark, sf001, phone).collect()
+    bulk = R.run_all_sim_statements(spark, sf001).filter(F.col("phone") == phone).collect()
+    assert len(bulk) == 1 and bulk[0].movements == len(single)
+    assert bulk[0].credited == sum(r.amount for r in single if r.amount > 0)
+    assert bulk[0].debited == sum(r.amount for r in single if r.amount < 0)
+    assert bulk[0].first_date == min(r.event_date for r in single)
