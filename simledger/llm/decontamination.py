@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simledger.llm.texts import map_texts, words_of
+from simledger.llm.texts import map_texts, packed, unpacked, words_of
 
 #: Most benchmark words in one broadcast (about 150 bytes each in a task's memory).
 MAX_WORDS = 1_000_000
@@ -119,10 +119,9 @@ def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10, remove: str = "documents", text: str = "text") -> DataFrame:
     """``docs`` without benchmark text: hit documents go, or (``remove="spans"``) only the hit words."""
-    columns = docs.columns
-    found = find_benchmark_windows(docs, benchmark, size, text)
+    found = find_benchmark_windows(packed(docs, text), benchmark, size, text)
     if remove == "documents":
-        return found.where(F.size("hit_spans") == 0).select(*columns)
+        return unpacked(found.where(F.size("hit_spans") == 0), docs.columns)
     if remove != "spans":
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
 
@@ -132,7 +131,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10, remove:
                      zip(texts, rows.column("hit_spans").to_pylist(), rows.column(text).to_pylist())]]
         return compute
 
-    return map_texts(found, text, T.StructType([T.StructField(text, T.StringType())]), start).select(*columns)
+    return unpacked(map_texts(found, text, T.StructType([T.StructField(text, T.StringType())]), start), docs.columns)
 
 
 def run_benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:

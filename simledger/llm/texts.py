@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -70,6 +71,17 @@ def map_texts(df: DataFrame, text: str, added: T.StructType,
     return df.mapInArrow(run, T.StructType(kept + list(added)))
 
 
+def packed(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with all columns but the used ones in one struct, out of the way of added names."""
+    return df.select(*used, F.struct(F.lit(True).alias("_"), *(c for c in df.columns if c not in used)).alias("_rest"))
+
+
+def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The original columns of a ``packed`` table, in their order."""
+    rest = df.schema["_rest"].dataType.names
+    return df.select(*(F.col("_rest")[c].alias(c) if c in rest else c for c in columns))
+
+
 def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simledger.llm.texts import WORD_BYTES, as_bytes, map_texts, pieces, words_of, written
+from simledger.llm.texts import WORD_BYTES, as_bytes, map_texts, packed, pieces, unpacked, words_of, written
 
 #: Most labelled documents that the insults and weights are learned from.
 SAMPLE_ROWS = 12_000
@@ -194,6 +194,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return map_texts(docs, text, T.StructType([T.StructField("toxicity", T.DoubleType())]), start)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` whose texts score below the threshold."""
+    return unpacked(score_toxicity(packed(docs, text), model, text).where(F.col("toxicity") < threshold), docs.columns)
+
+
 def held_out() -> Column:
     """Whether a document is kept from learning: a quarter, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
