@@ -15,13 +15,12 @@ from simledger.llm.decontamination import decontaminate
 from simledger.llm.repeats import drop_repeats
 from simledger.llm.simhash import drop_near_duplicates
 from simledger.llm.texts import written
-from simledger.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
+from simledger.llm.toxicity import drop_toxic, learn_toxicity
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the folder's labels doesn't reject."""
-    model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    return drop_toxic(docs, learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
+    ("toxicity", reject_toxic),
     ("near duplicates", keep_one_of_near_duplicates),
     ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", drop_benchmark_text),
