@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from simledger.session import run_dir
 
 #: Text bytes that a task handles at once.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 #: Byte table: A-Z to lower case; digits, letters and bytes over 127 stay; the rest is a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -67,6 +67,8 @@ def map_texts(df: DataFrame, text: str, added: T.StructType,
                 new = compute(as_bytes(piece.column(text)), piece)
                 arrays = [piece.column(k) for k in keep] + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(new, types)]
                 yield pa.RecordBatch.from_arrays(arrays, keep + [f.name for f in added])
+        # Workers live on for other tasks; what this one no longer needs goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType(kept + list(added)))
 
