@@ -16,6 +16,8 @@ from simledger.session import run_dir
 
 #: Text bytes that a task handles at once.
 PIECE_BYTES = 2 << 20
+#: Rows in one Arrow batch.
+BATCH_ROWS = 1000
 
 #: Byte table: A-Z to lower case; digits, letters and bytes over 127 stay; the rest is a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -47,6 +49,18 @@ def as_lists(column: pa.ListArray) -> list[list]:
     return [values[a:b] for a, b in zip(at, at[1:])]
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on sends at most BATCH_ROWS rows to a task's Python at once.
+
+    Texts are long: the default of 10,000 rows can fill a task's memory several times over.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return df
+
+
 def map_texts(df: DataFrame, text: str, added: T.StructType,
               start: Callable[[], Callable[[list[bytes], pa.RecordBatch], list]], drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with columns computed from its texts, in Arrow batches inside tasks.
@@ -70,7 +84,7 @@ def map_texts(df: DataFrame, text: str, added: T.StructType,
         # Workers live on for other tasks; what this one no longer needs goes back to the system.
         pa.default_memory_pool().release_unused()
 
-    return df.mapInArrow(run, T.StructType(kept + list(added)))
+    return in_small_batches(df).mapInArrow(run, T.StructType(kept + list(added)))
 
 
 def packed(df: DataFrame, *used: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simledger.llm.texts import WORD_BYTES, as_bytes, map_texts, packed, pieces, unpacked, words_of, written
+from simledger.llm.texts import WORD_BYTES, as_bytes, in_small_batches, map_texts, packed, pieces, unpacked, words_of, written
 
 #: Most labelled documents that the insults and weights are learned from.
 SAMPLE_ROWS = 12_000
@@ -145,7 +145,7 @@ def learn_insults(sample: DataFrame, least: int = 4, precision: float = 0.75) ->
                 yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.binary())), pa.array(labels, pa.int32()), pa.array(sketches, pa.int64())],
                                                  ["terms", "toxic", "sketch"])
 
-    single = sample.mapInArrow(split, "terms array<binary>, toxic int, sketch long").groupBy("sketch", "toxic").agg(F.max("terms").alias("terms"))
+    single = in_small_batches(sample).mapInArrow(split, "terms array<binary>, toxic int, sketch long").groupBy("sketch", "toxic").agg(F.max("terms").alias("terms"))
     counted = (single.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
                .where((F.col("bad") >= least) & (F.col("bad") >= F.col("n") * precision)))
     return {bytes(r["term"]): log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) for r in counted.collect()}
