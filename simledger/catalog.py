@@ -118,6 +118,7 @@ _add(Table(
     (_s("plan_name", 10), _q("minute_quota", required=False), _q("message_quota", required=False),
      _q("data_quota", required=False), _q("price")),
     key=("plan_name",),
+    defaults={"minute_quota": ("int", 0), "message_quota": ("int", 0), "data_quota": ("int", 0)},
 ))
 _add(Table(
     "active_sims",
@@ -157,7 +158,7 @@ _add(Table(
     key=("iban", "phone", "event_date", "time_us"),
     references=(("phone", "active_sims", "phone"),),
     event=True,
-    defaults={"event_date": ("as_of", 0)},
+    defaults={"event_date": ("as_of", 0), "time_us": ("time", 0)},
 ))
 _add(Table(
     "calls",
@@ -166,7 +167,7 @@ _add(Table(
     key=("phone", "event_date", "time_us", "peer_phone"),
     references=(("phone", "active_sims", "phone"),),
     event=True,
-    defaults={"event_date": ("as_of", 0)},
+    defaults={"event_date": ("as_of", 0), "time_us": ("time", 0)},
 ))
 _add(Table(
     "messages",
@@ -175,7 +176,7 @@ _add(Table(
     key=("phone", "event_date", "time_us", "peer_phone", "status"),
     references=(("phone", "active_sims", "phone"),),
     event=True,
-    defaults={"event_date": ("as_of", 0)},
+    defaults={"event_date": ("as_of", 0), "time_us": ("time", 0)},
 ))
 _add(Table(
     "data_sessions",
@@ -184,7 +185,7 @@ _add(Table(
     key=("phone", "event_date", "time_us"),
     references=(("phone", "active_sims", "phone"),),
     event=True,
-    defaults={"event_date": ("as_of", 0)},
+    defaults={"event_date": ("as_of", 0), "time_us": ("time", 0)},
 ))
 # Staff and retail tables of the model. They are not part of the shipped snapshot;
 # jobs that need them take them as DataFrames.

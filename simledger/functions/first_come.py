@@ -37,8 +37,7 @@ def earliest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
             .drop("_min_seq"))
 
 
-def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]],
-                      max_rounds: int = 1000) -> DataFrame:
+def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]]) -> DataFrame:
     """Add boolean ``_accepted``: eligible and not preceded by an accepted row sharing any key.
 
     ``df`` needs a unique ``_seq``. Ineligible rows are never accepted and block nothing.
@@ -54,7 +53,7 @@ def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]],
     key_cols = sorted({c for k in keys for c in k})
     undecided = staged.filter("_eligible").select(SEQ, *key_cols)
     accepted = None
-    for _ in range(max_rounds):
+    while True:  # every round settles the earliest undecided row at least
         undecided = undecided.checkpoint()
         if undecided.isEmpty():
             break
@@ -69,8 +68,6 @@ def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]],
         for k in keys:
             rest = rest.join(winners.select(*k), k, "left_anti")
         undecided = rest
-    else:
-        raise RuntimeError("first-come acceptance did not settle within max_rounds")
     if accepted is None:
         return staged.withColumn("_accepted", F.lit(False)).drop("_eligible")
     flags = accepted.withColumn("_acc", F.lit(True))

@@ -242,7 +242,11 @@ def ingest_usage_feeds(feeds: dict[str, DataFrame], active_sims: DataFrame) -> d
 
 # ---------------------------------------------------------------- defaults and serial ids
 
-def apply_defaults(rows: DataFrame, table: str, as_of: dt.date = AS_OF) -> DataFrame:
+#: Noon, in microseconds of the day: the time of events that come without one.
+NOON = 43_200_000_000
+
+
+def apply_defaults(rows: DataFrame, table: str, as_of: dt.date = AS_OF, as_of_time: int = NOON) -> DataFrame:
     """Give every omitted column of ``table`` its declared default (null if none).
 
     A column present in ``rows`` keeps its values, nulls included.
@@ -256,6 +260,8 @@ def apply_defaults(rows: DataFrame, table: str, as_of: dt.date = AS_OF) -> DataF
         kind, value = spec.defaults.get(c.name, (None, None))
         if kind == "as_of":
             v = F.date_add(F.lit(as_of), value)
+        elif kind == "time":
+            v = F.lit(as_of_time)
         elif kind == "money":
             v = F.lit(value)
         elif kind in ("int", "text"):
@@ -393,59 +399,78 @@ def run_ingest_usage_feeds(spark: SparkSession, path: str, out: str | None = Non
 
 # ---------------------------------------------------------------- generic validated append
 
-_PRIOR = -(1 << 62)
+# Tables with more than one unique key; the others have their declared key.
+UNIQUE_KEYS = {"employees": [["employee_id"], ["tax_code"]], "active_sims": [["sim_code"], ["phone"]]}
 
 
 def _with_seq(df: DataFrame) -> DataFrame:
     return df if SEQ in df.columns else df.withColumn(SEQ, F.lit(0).cast("long"))
 
 
+def _rules_of(table: str, rows: DataFrame, store: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """``rows`` labelled by the table's ingest rules, with ``store`` as its parents."""
+    def parent(name: str) -> DataFrame:
+        return _with_seq(store[name] if name in store else rows.sparkSession.createDataFrame([], TABLES[name].schema))
+
+    rules = {
+        "persons": lambda: ingest_persons(rows, as_of),
+        "employees": lambda: ingest_employees(rows, parent("persons"), as_of),
+        "contracts": lambda: ingest_contracts(rows, parent("employees")),
+        "plans": lambda: ingest_plans(rows),
+        "active_sims": lambda: ingest_sims(rows, parent("persons")),
+        "inactive_sims": lambda: ingest_archived_sims(rows, parent("persons"), as_of),
+        "active_offers": lambda: ingest_offers(rows, parent("plans"), parent("active_sims")),
+        "inactive_offers": lambda: ingest_archived_offers(rows, parent("plans"), parent("active_sims"), as_of),
+        **{feed: lambda: validate_feed(rows, table, parent("active_sims")) for feed in USAGE_FEEDS},
+    }
+    if table not in rules:
+        raise ValueError(f"no validated append for {table}")
+    return rules[table]()
+
+
 def validate_rows(store: dict[str, DataFrame], table: str, rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Label new ``rows`` of ``table`` by every rule of the table, its references
-    into ``store`` and its keys against the stored rows (which come first)."""
-    names = TABLES[table].names
+    """Label new ``rows`` of ``table`` by every rule of the table, its references into
+    ``store``, and its keys.
+
+    A key that a stored row has is taken, whatever state that row or its parent is in by
+    now: the new row is a 'duplicate' (unless it breaks a rule of its own) and blocks no
+    other new row. New contracts are also held against the employee's stored contracts.
+    """
+    batch = _with_seq(apply_defaults(rows, table, as_of)).select(*TABLES[table].names, SEQ)
     stored = store.get(table)
-    batch = _with_seq(apply_defaults(rows, table, as_of)).withColumn("_prior", F.lit(False))
-    both = batch
-    if stored is not None:
-        prior = _with_seq(stored).select(*names, (F.col(SEQ) + F.lit(_PRIOR)).alias(SEQ)).withColumn("_prior", F.lit(True))
-        both = prior.unionByName(batch.select(*names, SEQ, "_prior"))
-    s = {k: _with_seq(v) for k, v in store.items()}
-    empty = {t: s.get(t, rows.sparkSession.createDataFrame([], TABLES[t].schema).withColumn(SEQ, F.lit(0).cast("long")))
-             for t in ("persons", "employees", "plans", "active_sims")}
-    if table == "persons":
-        out = ingest_persons(both, as_of)
-    elif table == "employees":
-        out = ingest_employees(both, empty["persons"], as_of)
-    elif table == "contracts":
-        out = ingest_contracts(both, empty["employees"])
-    elif table == "plans":
-        out = ingest_plans(both)
-    elif table == "active_sims":
-        out = ingest_sims(both, empty["persons"])
-    elif table == "inactive_sims":
-        out = ingest_archived_sims(both, empty["persons"], as_of)
-    elif table == "active_offers":
-        out = ingest_offers(both, empty["plans"], empty["active_sims"])
-    elif table == "inactive_offers":
-        out = ingest_archived_offers(both, empty["plans"], empty["active_sims"], as_of)
-    elif table in USAGE_FEEDS:
-        out = validate_feed(both, table, empty["active_sims"])
-    else:
-        raise ValueError(f"no validated append for {table}")
-    return out.filter(~F.col("_prior")).drop("_prior")
+    if stored is None:
+        return _rules_of(table, batch, store, as_of)
+    taken = batch.withColumn("_taken", F.lit(False))
+    for i, key in enumerate(UNIQUE_KEYS.get(table, [list(TABLES[table].key)])):
+        held = stored.select(*key).distinct().withColumn(f"_held{i}", F.lit(True))
+        taken = (taken.join(held, key, "left").withColumn("_taken", F.col("_taken") | F.coalesce(F.col(f"_held{i}"), F.lit(False)))
+                 .drop(f"_held{i}"))
+    taken = taken.checkpoint()
+    fresh = taken.filter(~F.col("_taken"))
+    if table == "contracts":
+        first = fresh.agg(F.coalesce(F.min(SEQ), F.lit(0)) - 1).first()[0]
+        prior = stored.select(*TABLES[table].names, F.lit(first).cast("long").alias(SEQ), F.lit(True).alias("_taken"))
+        fresh = prior.unionByName(fresh)
+    free = _rules_of(table, fresh, store, as_of).filter(~F.col("_taken")).drop("_taken")
+    refused = _rules_of(table, taken.filter("_taken"), store, as_of).drop("_taken").withColumn("reason", F.coalesce("reason", F.lit("duplicate")))
+    return free.unionByName(refused)
 
 
 def append_validated(store: dict[str, DataFrame], table: str, rows: DataFrame,
                      as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Validated append: returns (the table with the accepted rows appended, rejects)."""
+    """Validated append: returns (the table with the accepted rows appended, rejects).
+
+    Appended rows are numbered on from the stored ones, so the stored order stays.
+    """
     labelled = validate_rows(store, table, rows, as_of).checkpoint()
-    names = TABLES[table].names
-    accepted = labelled.filter(F.col("reason").isNull()).select(*names, SEQ)
-    stored = store.get(table)
-    new_table = accepted if stored is None else _with_seq(stored).select(*names, (F.col(SEQ) + F.lit(_PRIOR)).alias(SEQ)) \
-        .unionByName(accepted)
-    return new_table, labelled.filter(F.col("reason").isNotNull())
+    accepted = labelled.filter(F.col("reason").isNull()).select(*TABLES[table].names, SEQ)
+    rejects = labelled.filter(F.col("reason").isNotNull())
+    if table not in store:
+        return accepted, rejects
+    stored = _with_seq(store[table]).select(*TABLES[table].names, SEQ)
+    last = stored.agg(F.coalesce(F.max(SEQ), F.lit(-1))).first()[0]
+    low = accepted.agg(F.coalesce(F.min(SEQ), F.lit(0))).first()[0]
+    return stored.unionByName(accepted.withColumn(SEQ, F.col(SEQ) - low + last + 1)), rejects
 
 
 def run_append_validated(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:

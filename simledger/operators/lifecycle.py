@@ -141,33 +141,101 @@ def find_blocked_changes(db: dict[str, DataFrame], keys: DataFrame,
             .groupBy("tax_code", "table_name").agg(F.count(F.lit(1)).alias("child_rows")))
 
 
+#: (parent table, column, child tables, on delete, on key change); child columns bear the parent column's name.
+REFERENCES = (
+    ("persons", "tax_code", ("employees",), "blocked", "cascades"),
+    ("persons", "tax_code", ("active_sims", "inactive_sims", "account_holders"), "blocked", "blocked"),
+    ("employees", "tax_code", ("contracts", "degrees"), "blocked", "blocked"),
+    ("plans", "plan_name", OFFER_TABLES, "blocked", "blocked"),
+    ("accounts", "iban", ("account_holders", "topups"), "blocked", "blocked"),
+    ("active_sims", "sim_code", OFFER_TABLES, "cascades", "blocked"),
+    ("active_sims", "phone", USAGE_FEEDS, "cascades", "blocked"),
+)
+
+
+def parent_change_impact(db: dict[str, DataFrame]) -> DataFrame:
+    """For every parent value that other rows refer to: who refers, how often, and what a
+    delete or key change would meet. Children are counted before they meet their parents."""
+    out = None
+    for parent, column, children, on_delete, on_key_change in REFERENCES:
+        for child in children:
+            part = (db[child].groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
+                    .join(db[parent].select(column), column, "left_semi")
+                    .select(F.lit(parent).alias("parent_table"), F.lit(column).alias("parent_column"), F.col(column).alias("parent_key"),
+                            F.lit(child).alias("child_table"), "child_rows", F.lit(on_delete).alias("on_delete"),
+                            F.lit(on_key_change).alias("on_key_change")))
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_parent_change_impact(spark: SparkSession, path: str) -> DataFrame:
+    tables = {t for parent, _, children, _, _ in REFERENCES for t in (parent, *children)}
+    return parent_change_impact(load_snapshot(spark, path, sorted(tables)))
+
+
+PARENT_CHANGE_IMPACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS parent_table, '{c}' AS parent_column, {c} AS parent_key, '{t}' AS child_table, count(*) AS child_rows, "
+    f"'{d}' AS on_delete, '{k}' AS on_key_change FROM {t} WHERE {c} IN (SELECT {c} FROM {p}) GROUP BY {c}"
+    for p, c, children, d, k in REFERENCES for t in children)
+
+
+#: Tables whose references to a person don't follow a change of the tax code.
+FIXED_REFERENCES = ("active_sims", "inactive_sims", "account_holders", "contracts", "degrees")
+
+
+def _refused_along_chains(entries: DataFrame) -> DataFrame:
+    """``entries`` (old, next, refused) with ``refused`` passed back along the chains of ``next``.
+
+    A change into a code that is only given up if its own change happens is refused with it.
+    Each round looks twice as far ahead, so the number of rounds grows with the logarithm of
+    the longest chain; a ring without a refused member stays as it is.
+    """
+    refused = -1
+    while True:
+        entries = entries.checkpoint()
+        before, refused = refused, entries.filter("refused").count()
+        if refused == before:
+            return entries
+        ahead = entries.select(F.col("old").alias("next"), F.col("refused").alias("_refused"), F.col("next").alias("_next"))
+        entries = entries.join(ahead, "next", "left").select(
+            "old", F.col("_next").alias("next"), (F.col("refused") | F.coalesce("_refused", F.lit(False))).alias("refused"))
+
+
 def rekey_persons(db: dict[str, DataFrame], mapping: DataFrame) -> Moved:
     """Change tax codes in persons and employees by ``mapping(old_tax_code, new_tax_code)``.
 
-    'blocked' when a SIM (active or archived) references the old code, since those
-    references do not follow a change; 'duplicate' when the new code collides with
-    a code that stays or with another entry's new code; else 'changed'.
+    'blocked' when a row that doesn't follow the change references the old code;
+    'duplicate' when another entry has the same old or new code, or the new code belongs to
+    a person and isn't given up (its own entry is missing, refused or maps it to itself);
+    else 'changed'. So different persons keep different codes.
     """
-    sims = (db["active_sims"].select("tax_code").unionByName(db["inactive_sims"].select("tax_code"))
-            .distinct().withColumnRenamed("tax_code", "old_tax_code").withColumn("_blocked", F.lit(True)))
-    m = mapping.select("old_tax_code", "new_tax_code").distinct().join(sims, "old_tax_code", "left")
-    moving = m.filter(F.col("_blocked").isNull() & (F.col("old_tax_code") != F.col("new_tax_code")))
-    staying = (db["persons"].select(F.col("tax_code").alias("new_tax_code")).distinct()
-               .join(moving.select(F.col("old_tax_code").alias("new_tax_code")), "new_tax_code", "left_anti")
-               .withColumn("_taken", F.lit(True)))
-    shared = m.groupBy("new_tax_code").agg(F.count(F.lit(1)).alias("_claims"))
-    m = m.join(staying, "new_tax_code", "left").join(shared, "new_tax_code", "left")
-    outcome = (F.when(F.col("_blocked"), "blocked")
-               .when(F.col("_taken") | (F.col("_claims") > 1), "duplicate").otherwise("changed"))
-    outcomes = m.select("old_tax_code", "new_tax_code", outcome.alias("outcome"))
+    fixed = None
+    for t in FIXED_REFERENCES:
+        if t in db:
+            part = db[t].select(F.col("tax_code").alias("old_tax_code"))
+            fixed = part if fixed is None else fixed.unionByName(part)
+    m = mapping.select("old_tax_code", "new_tax_code").distinct()
+    m = m.join(fixed.distinct().withColumn("_blocked", F.lit(True)), "old_tax_code", "left") if fixed is not None else m.withColumn("_blocked", F.lit(None).cast("boolean"))
+    claims = m.groupBy("new_tax_code").agg((F.count(F.lit(1)) > 1).alias("_claimed"))
+    split = m.groupBy("old_tax_code").agg((F.count(F.lit(1)) > 1).alias("_split"))
+    taken = db["persons"].select(F.col("tax_code").alias("new_tax_code")).distinct().withColumn("_taken", F.lit(True))
+    moving = split.select(F.col("old_tax_code").alias("new_tax_code"), F.lit(True).alias("_moving"))
+    m = (m.join(claims, "new_tax_code").join(split, "old_tax_code").join(taken, "new_tax_code", "left").join(moving, "new_tax_code", "left")
+         .withColumn("_clash", F.col("_claimed") | F.col("_split") | (F.col("old_tax_code") == F.col("new_tax_code"))
+                     | (F.coalesce("_taken", F.lit(False)) & F.col("_moving").isNull())).checkpoint())
+    chains = _refused_along_chains(m.groupBy(F.col("old_tax_code").alias("old")).agg(
+        F.max(F.when(F.col("_taken"), F.col("new_tax_code"))).alias("next"),
+        F.max(F.coalesce(F.col("_blocked"), F.lit(False)) | F.col("_clash")).alias("refused")))
+    outcomes = (m.join(chains.select(F.col("old").alias("old_tax_code"), "refused"), "old_tax_code")
+                .select("old_tax_code", "new_tax_code",
+                        F.when(F.col("_blocked"), "blocked").when(F.col("refused"), "duplicate").otherwise("changed").alias("outcome")))
     changed = outcomes.filter(F.col("outcome") == "changed").select(
         F.col("old_tax_code").alias("tax_code"), F.col("new_tax_code").alias("_new"))
     tables = {}
     for t in ("persons", "employees"):
         df = db[t]
-        cols = df.columns
         tables[t] = (df.join(changed, "tax_code", "left")
-                     .withColumn("tax_code", F.coalesce(F.col("_new"), F.col("tax_code"))).select(*cols))
+                     .withColumn("tax_code", F.coalesce(F.col("_new"), F.col("tax_code"))).select(*df.columns))
     return Moved(outcomes, tables)
 
 
@@ -233,7 +301,7 @@ def run_find_blocked_changes(spark: SparkSession, path: str, as_of: dt.date = AS
 
 
 def run_rekey_persons(spark: SparkSession, path: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
-    db = load_snapshot(spark, path, ("persons", "employees", "active_sims", "inactive_sims"))
+    db = load_snapshot(spark, path, ("persons", "employees", *FIXED_REFERENCES))
     moved = rekey_persons(db, mapping)
     out = out or run_dir(spark, "rekey_persons")
     outcomes = moved.outcomes.checkpoint()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from simledger.catalog import AS_OF, REPORT_YEAR
 from simledger.functions.columns import to_cents
+from simledger.operators.ingest import ingest_contracts, validate_feed
 from simledger.sources.tables import read_table, write_parquet
 from simledger.session import run_dir
 
@@ -466,3 +467,44 @@ def run_longest_calls(spark: SparkSession, path: str) -> DataFrame:
 def run_dormant_sims(spark: SparkSession, path: str, as_of: dt.date = AS_OF, idle_days: int = 90) -> DataFrame:
     names = ("active_sims", "topups", "calls", "messages", "data_sessions")
     return dormant_sims(*(read_table(spark, path, t) for t in names), as_of=as_of, idle_days=idle_days)
+
+
+# ---------------------------------------------------------------- payers and staffing
+
+def topup_payers(clean_topups: DataFrame, active_sims: DataFrame, account_holders: DataFrame) -> DataFrame:
+    """Per paying account the phones it tops up, and whether any belongs to someone who isn't its holder."""
+    paid = clean_topups.groupBy("iban", "phone").agg(F.count(F.lit(1)).alias("topups"), F.sum("amount").cast("long").alias("amount"))
+    holders = account_holders.select("iban", "tax_code").distinct()
+    owned = (paid.select("iban", "phone").join(active_sims.select("phone", "tax_code"), "phone")
+             .join(holders, ["iban", "tax_code"], "left_semi").select("iban", "phone", F.lit(True).alias("_own")).distinct())
+    held = holders.select("iban").distinct().withColumn("_held", F.lit(True))
+    rows = (paid.join(owned, ["iban", "phone"], "left").join(held, "iban", "left")
+            .withColumn("other_owner", F.when(F.col("_held"), F.col("_own").isNull())))
+    others = rows.groupBy("iban").agg(F.max("other_owner").alias("pays_for_others"))
+    return rows.join(others, "iban").select("iban", "phone", "topups", "amount", "other_owner", "pays_for_others")
+
+
+def run_topup_payers(spark: SparkSession, path: str) -> DataFrame:
+    sims = read_table(spark, path, "active_sims")
+    clean = validate_feed(read_table(spark, path, "topups", ordered=True), "topups", sims).filter(F.col("reason").isNull())
+    return topup_payers(clean, sims, read_table(spark, path, "account_holders"))
+
+
+def site_staffing(contracts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per site and month, the people employed on its first day, their salaries and the directors.
+
+    Each contract is counted in the months it spans, so the months come from the contracts.
+    """
+    first = F.trunc(F.col("start_date"), "month")
+    first = F.when(F.col("start_date") > first, F.add_months(first, 1)).otherwise(first)
+    last = F.least(F.trunc(F.date_sub(F.coalesce("end_date", F.date_add(F.lit(as_of), 1)), 1), "month"), F.trunc(F.lit(as_of), "month"))
+    months = contracts.withColumns({"_a": first, "_b": last}).filter("_a <= _b").withColumn(
+        "month", F.explode(F.sequence("_a", "_b", F.expr("interval 1 month"))))
+    return months.groupBy("site_code", "month").agg(
+        F.countDistinct("tax_code").alias("headcount"), F.sum("salary").cast("long").alias("salaries"),
+        F.countDistinct(F.when(F.col("role") == "director", F.col("tax_code"))).alias("directors"))
+
+
+def run_site_staffing_by_month(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    accepted = ingest_contracts(read_table(spark, path, "contracts", ordered=True), read_table(spark, path, "employees"))
+    return site_staffing(accepted.filter(F.col("reason").isNull()), as_of)

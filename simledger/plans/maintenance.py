@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.catalog import AS_OF, TABLES, USAGE_FEEDS
+from simledger.catalog import AS_OF, USAGE_FEEDS
 from simledger.operators import lifecycle, rating, reports
 from simledger.operators.renewal import renew_offers
 from simledger.sources.tables import SEQ, load_snapshot, write_parquet
@@ -71,9 +71,8 @@ def run_period_close(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out
     rated, sims, offers, rated_dir = rating.rate_period(spark, path, f"{out}/rating", job="period_close")
     db = load_snapshot(spark, path, ("inactive_sims", "inactive_offers", "plans"))
     accepted = spark.read.parquet(f"{rated_dir}/rated")
-    for feed, kind in (("topups", "topup"), ("messages", "message"), ("calls", "call"), ("data_sessions", "data")):
-        cols = TABLES[feed].names
-        db[feed] = accepted.filter(F.col("kind") == kind).select(*cols)
+    for feed in USAGE_FEEDS:
+        db[feed] = rating.stored_usage(accepted, feed)
     db["active_sims"] = spark.read.parquet(f"{rated_dir}/active_sims")
     db["active_offers"] = spark.read.parquet(f"{rated_dir}/active_offers")
     _, state, steps = nightly_maintenance(db, as_of)
@@ -91,3 +90,35 @@ def run_period_close(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out
             F.lit(name).alias("step"), F.col("kind").alias("table_name"), "rows")
         summary = summary.unionByName(part)
     return summary
+
+
+def plan_revenue(rated: DataFrame, renewals: DataFrame, plans: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """What a rated period earned per month and plan: usage charges and renewal fees.
+
+    Usage charged to credit was covered by no plan and stands under a null plan_name;
+    usage that an offer served counts for its plan and charged nothing.
+    """
+    by_credit = F.col("outcome") == "credit"
+    usage = rated.filter(F.col("outcome").isin("offer", "credit")).select(
+        F.trunc("event_date", "month").alias("month"), F.when(~by_credit, F.col("plan_name")).alias("plan_name"),
+        F.lit(1).alias("used"), F.when(by_credit, F.col("cost")).otherwise(0).cast("decimal(17,2)").alias("charge"),
+        F.lit(0).alias("renewed"), F.lit(0).cast("decimal(17,2)").alias("fee"))
+    price = plans.groupBy("plan_name").agg(F.max("price").alias("price"))
+    fees = renewals.filter(F.col("outcome") == "renewed").join(price, "plan_name").select(
+        F.trunc(F.lit(as_of), "month").alias("month"), "plan_name", F.lit(0).alias("used"), F.lit(0).cast("decimal(17,2)").alias("charge"),
+        F.lit(1).alias("renewed"), F.col("price").cast("decimal(17,2)").alias("fee"))
+    return usage.unionByName(fees).groupBy("month", "plan_name").agg(
+        F.sum("used").alias("usage_events"), F.sum("charge").cast("decimal(17,2)").alias("usage_charges"),
+        F.sum("renewed").alias("renewals"), F.sum("fee").cast("decimal(17,2)").alias("renewal_fees"))
+
+
+def run_plan_revenue_by_month(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Rate a period, run the nightly cycle on what it left, and report the revenue of both."""
+    out = out or run_dir(spark, "plan_revenue_by_month")
+    _, _, _, rated_dir = rating.rate_period(spark, path, f"{out}/rating", job="plan_revenue_by_month")
+    rated = spark.read.parquet(f"{rated_dir}/rated")
+    db = load_snapshot(spark, path, ("inactive_sims", "inactive_offers", "plans"))
+    db |= {feed: rating.stored_usage(rated, feed) for feed in USAGE_FEEDS}
+    db |= {t: spark.read.parquet(f"{rated_dir}/{t}") for t in ("active_sims", "active_offers")}
+    _, _, steps = nightly_maintenance(db, as_of)
+    return plan_revenue(rated, steps["renewals"], db["plans"], as_of)

@@ -7,8 +7,8 @@ rejected rows of a batch under its batch id and a fresh attempt id, then a commi
 marker; a batch whose marker exists is skipped, and readers see only committed
 attempts, so a replay after a restart adds nothing to either output.
 
-Arrival order is global: (batch id, file within the batch, row within the file),
-packed into one long, so SIMs accepted earlier always precede a new batch.
+Arrival order within a batch is (file in name order, row within the file). SIMs accepted
+by earlier batches hold their code and phone whatever became of their owner since.
 """
 
 from __future__ import annotations
@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from simledger.catalog import TABLES
-from simledger.operators.ingest import ingest_sims
+from simledger.operators.ingest import validate_rows
 from simledger.sources.tables import SEQ, read_stream, read_table, table_path
 from simledger.session import run_dir
 
 COLS = TABLES["active_sims"].names
-_BATCH_SHIFT = 1 << 44
-_FILE_SHIFT = 1 << 36
-MAX_FILES_PER_BATCH = 255
+_FILE_SHIFT = 1 << 40
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,11 +53,9 @@ def _handler(spark: SparkSession, persons: DataFrame, out: str):
         ranks = batch.select("_file").distinct().withColumn(
             "_frank", F.dense_rank().over(Window.orderBy("_file")) - 1)
         fresh = (batch.join(F.broadcast(ranks), "_file")
-                 .withColumn(SEQ, F.lit(batch_id).cast("long") * F.lit(_BATCH_SHIFT)
-                             + F.col("_frank") * F.lit(_FILE_SHIFT) + F.col("_row"))
-                 .select(*COLS, SEQ).withColumn("_prior", F.lit(False)))
-        prior = committed(spark, out, "accepted").select(*COLS, SEQ).withColumn("_prior", F.lit(True))
-        labelled = ingest_sims(prior.unionByName(fresh), persons).filter(~F.col("_prior")).checkpoint()
+                 .withColumn(SEQ, F.col("_frank") * F.lit(_FILE_SHIFT) + F.col("_row")).select(*COLS, SEQ))
+        store = {"persons": persons, "active_sims": committed(spark, out, "accepted").select(*COLS)}
+        labelled = validate_rows(store, "active_sims", fresh).checkpoint()
         attempt = uuid.uuid4().hex
         tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
         (labelled.filter(F.col("reason").isNull()).select(*COLS, SEQ, *tag)
@@ -74,8 +70,6 @@ def _handler(spark: SparkSession, persons: DataFrame, out: str):
 def stream_validated_ingest(spark: SparkSession, requests_path: str, persons: DataFrame, out: str,
                             available_now: bool = True, max_files_per_trigger: int = 1):
     """Start the ingest stream over the SIM request files at ``requests_path``."""
-    if not 1 <= max_files_per_trigger <= MAX_FILES_PER_BATCH:
-        raise ValueError(f"max_files_per_trigger must be within 1..{MAX_FILES_PER_BATCH}")
     stream = (read_stream(spark, requests_path, TABLES["active_sims"].schema, max_files_per_trigger)
               .select(*COLS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     w = stream.writeStream.foreachBatch(_handler(spark, persons, out)).option("checkpointLocation", f"{out}/checkpoint")

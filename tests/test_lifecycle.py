@@ -103,6 +103,23 @@ def test_rekey_rules(spark):
     assert sorted(r.tax_code for r in moved.tables["employees"].collect()) == ["D", "X"]
 
 
+@pytest.mark.parametrize("changes, refused", [
+    ("A>B B>C", {"A", "B"}),                # C stays, so B is refused, and so is A
+    ("A>B B>A", set()),                     # a swap
+    ("A>B B>C C>A", set()),                 # a ring
+    ("A>B B>C C>D D>E E>F F>G G>X", {"A", "B", "C", "D", "E", "F", "G"}),
+    ("A>A B>A", {"A", "B"}),                # a code mapped to itself is not given up
+    ("A>Y B>Y", {"A", "B"}),
+])
+def test_rekeying_keeps_codes_different(spark, changes, refused):
+    pairs = [tuple(c.split(">")) for c in changes.split()]
+    codes = spark.createDataFrame([(c,) for c in "ABCDEFGX"], "tax_code string")
+    db = {"persons": codes, "employees": codes.limit(0), "active_sims": codes.limit(0), "inactive_sims": codes.limit(0)}
+    moved = L.rekey_persons(db, spark.createDataFrame(pairs, "old_tax_code string, new_tax_code string"))
+    assert {r.old_tax_code for r in moved.outcomes.collect() if r.outcome != "changed"} == refused
+    assert moved.tables["persons"].distinct().count() == 8
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_renew_offers(spark, data_dir, scale):
     path = f"{data_dir}/{scale}"
