@@ -187,11 +187,10 @@ _add(Table(
     event=True,
     defaults={"event_date": ("as_of", 0), "time_us": ("time", 0)},
 ))
-# Staff and retail tables of the model. They are not part of the shipped snapshot;
-# jobs that need them take them as DataFrames.
+# Staff degrees, bank accounts and the retail tables of the model.
 _add(Table(
     "degrees",
-    (Column("degree_id", T.IntegerType()), _s("institute", 40), _s("level", enum=DEGREE_LEVELS),
+    (Column("degree_id", T.LongType()), _s("institute", 40), _s("level", enum=DEGREE_LEVELS),
      _d("awarded_on", required=False), _s("faculty", 40, required=False), _s("tax_code", 16)),
     key=("degree_id",),
     references=(("tax_code", "employees", "tax_code"),),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from simledger.catalog import (AS_OF, CALL_STATUSES, CUSTOMER_MIN_AGE, DAY_MICROS, EMPLOYEE_MIN_AGE,
-                               MESSAGE_STATUSES, ROLES, SNAPSHOT_TABLES, TABLES, USAGE_FEEDS)
+                               MESSAGE_STATUSES, DEGREE_LEVELS, ROLES, SNAPSHOT_TABLES, TABLES, USAGE_FEEDS)
 from simledger.functions.columns import first_reason, too_long, younger_than
 from simledger.functions.first_come import accept_first_come, earliest_per_key
 from simledger.sources.tables import SEQ, read_table, table_path, write_parquet
@@ -96,6 +96,37 @@ def ingest_plans(plans: DataFrame) -> DataFrame:
     return _label(plans, pre, [["plan_name"]])
 
 
+def ingest_degrees(degrees: DataFrame, employees: DataFrame) -> DataFrame:
+    """Only university degrees have a faculty, and an empty one counts as given."""
+    df = _has_parent(degrees, "tax_code", employees, "tax_code", "_employee")
+    pre = first_reason(
+        (_any_null(["degree_id", "institute", "level", "tax_code"]), "missing"),
+        (_any([too_long("institute", 40), too_long("faculty", 40), too_long("tax_code", 16)]), "too_long"),
+        (~F.col("level").isin(*DEGREE_LEVELS), "bad_level"),
+        ((F.col("level") == "diploma") & F.col("faculty").isNotNull(), "bad_faculty"),
+        (~F.col("_employee"), "no_employee"))
+    return _label(df, pre, [["degree_id"]]).drop("_employee")
+
+
+def ingest_accounts(accounts: DataFrame) -> DataFrame:
+    pre = first_reason(
+        (_any_null(TABLES["accounts"].names), "missing"),
+        (_any([too_long("iban", 27), too_long("account_number", 30), too_long("bank", 40)]), "too_long"))
+    return _label(accounts, pre, [["iban"], ["account_number"]])
+
+
+def ingest_account_holders(holders: DataFrame, accounts: DataFrame, persons: DataFrame) -> DataFrame:
+    """``accounts`` are the accepted ones."""
+    df = _has_parent(holders, "iban", accounts, "iban", "_account")
+    df = _has_parent(df, "tax_code", persons, "tax_code", "_person")
+    pre = first_reason(
+        (_any_null(TABLES["account_holders"].names), "missing"),
+        (_any([too_long("iban", 27), too_long("tax_code", 16), too_long("city", 20)]), "too_long"),
+        (~F.col("_account"), "no_account"),
+        (~F.col("_person"), "no_person"))
+    return _label(df, pre, [["iban", "tax_code"]]).drop("_account", "_person")
+
+
 def _contract_rules() -> Column:
     return first_reason(
         (_any_null(["start_date", "tax_code", "salary", "site_code"]), "missing"),
@@ -273,6 +304,24 @@ def apply_defaults(rows: DataFrame, table: str, as_of: dt.date = AS_OF, as_of_ti
     return rows.select(*cols, *extra)
 
 
+def fill_defaults(batches: dict[str, DataFrame], out: str, as_of: dt.date = AS_OF, as_of_time: int = NOON) -> DataFrame:
+    """Complete batches of new rows, keyed by table name, that lack optional columns.
+
+    The completed rows are written under ``out`` as their tables. Returns, for every column
+    that was filled, how many rows hold each value.
+    """
+    result = None
+    for table, rows in batches.items():
+        filled = [c for c in TABLES[table].defaults if c not in rows.columns]
+        write_parquet(apply_defaults(rows, table, as_of, as_of_time).select(*TABLES[table].names), table_path(out, table))
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in filled))
+        if filled:
+            part = (read_table(rows.sparkSession, out, table).select(F.inline(cells)).groupBy("column_name", "value")
+                    .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "column_name", "value", "row_count"))
+            result = part if result is None else result.unionByName(part)
+    return result
+
+
 def number_in_order(df: DataFrame, order: str, start: Column | int = 0, name: str = "_n") -> DataFrame:
     """Consecutive numbers start+1, start+2, ... following ``order``, computed in parallel.
 
@@ -348,6 +397,25 @@ def run_ingest_plans(spark: SparkSession, path: str, out: str | None = None) ->
     return publish_split(lab, out, "plans", _cols("plans")).select(*_cols("plans"), "reason")
 
 
+def run_ingest_degrees(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    lab = ingest_degrees(read_table(spark, path, "degrees", ordered=True), read_table(spark, path, "employees"))
+    lab = publish_split(lab, out or run_dir(spark, "ingest_degrees"), "degrees", _cols("degrees"))
+    return lab.select(*_cols("degrees"), "reason")
+
+
+def run_ingest_accounts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Accounts first, then the holders of the accepted ones; columns that a table lacks are null."""
+    out = out or run_dir(spark, "ingest_accounts")
+    accounts = publish_split(ingest_accounts(read_table(spark, path, "accounts", ordered=True)), out, "accounts", _cols("accounts"))
+    holders = ingest_account_holders(read_table(spark, path, "account_holders", ordered=True),
+                                     accounts.filter(F.col("reason").isNull()), read_table(spark, path, "persons"))
+    holders = publish_split(holders, out, "account_holders", _cols("account_holders"))
+    both = (accounts.select(F.lit("accounts").alias("table_name"), *_cols("accounts"), "reason")
+            .unionByName(holders.select(F.lit("account_holders").alias("table_name"), *_cols("account_holders"), "reason"),
+                         allowMissingColumns=True))
+    return both.select("table_name", "iban", "account_number", "bank", "tax_code", "city", "reason")
+
+
 def run_ingest_contracts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "ingest_contracts")
     lab = ingest_contracts(read_table(spark, path, "contracts", ordered=True), read_table(spark, path, "employees"))
@@ -400,7 +468,8 @@ def run_ingest_usage_feeds(spark: SparkSession, path: str, out: str | None = Non
 # ---------------------------------------------------------------- generic validated append
 
 # Tables with more than one unique key; the others have their declared key.
-UNIQUE_KEYS = {"employees": [["employee_id"], ["tax_code"]], "active_sims": [["sim_code"], ["phone"]]}
+UNIQUE_KEYS = {"employees": [["employee_id"], ["tax_code"]], "active_sims": [["sim_code"], ["phone"]],
+               "accounts": [["iban"], ["account_number"]]}
 
 
 def _with_seq(df: DataFrame) -> DataFrame:
@@ -416,6 +485,9 @@ def _rules_of(table: str, rows: DataFrame, store: dict[str, DataFrame], as_of: d
         "persons": lambda: ingest_persons(rows, as_of),
         "employees": lambda: ingest_employees(rows, parent("persons"), as_of),
         "contracts": lambda: ingest_contracts(rows, parent("employees")),
+        "degrees": lambda: ingest_degrees(rows, parent("employees")),
+        "accounts": lambda: ingest_accounts(rows),
+        "account_holders": lambda: ingest_account_holders(rows, parent("accounts"), parent("persons")),
         "plans": lambda: ingest_plans(rows),
         "active_sims": lambda: ingest_sims(rows, parent("persons")),
         "inactive_sims": lambda: ingest_archived_sims(rows, parent("persons"), as_of),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from simledger.catalog import AS_OF, REPORT_YEAR
 from simledger.functions.columns import to_cents
 from simledger.operators.ingest import ingest_contracts, validate_feed
-from simledger.sources.tables import read_table, write_parquet
+from simledger.sources.tables import SEQ, read_table, write_parquet
 from simledger.session import run_dir
 
 PERSON_COLS = ["tax_code", "first_name", "last_name", "address", "birth_date"]
@@ -508,3 +508,64 @@ def site_staffing(contracts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 def run_site_staffing_by_month(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     accepted = ingest_contracts(read_table(spark, path, "contracts", ordered=True), read_table(spark, path, "employees"))
     return site_staffing(accepted.filter(F.col("reason").isNull()), as_of)
+
+
+def customer_overview(db: dict[str, DataFrame], statements: DataFrame) -> DataFrame:
+    """One row per tax code with what the operator knows of that customer.
+
+    Names and address come from the newest registration (``persons`` has ``_seq``). Money
+    movements are the ``statements`` of the phones on the customer's active SIMs. Every fact is
+    aggregated to its SIM, phone or owner before it meets the others.
+    """
+    count, money = F.count(F.lit(1)), "decimal(17,2)"
+    newest = (db["persons"].filter(F.col("tax_code").isNotNull()).groupBy("tax_code")
+              .agg(F.max_by(F.struct("first_name", "last_name", "address"), SEQ).alias("_p")).select("tax_code", "_p.*"))
+    sims = db["active_sims"]
+    facts = [
+        sims.groupBy("tax_code").agg(count.alias("active_sims"), F.sum("credit").alias("credit")),
+        db["inactive_sims"].groupBy("tax_code").agg(count.alias("archived_sims")),
+        sims.select("tax_code", "sim_code").distinct().join(db["active_offers"].groupBy("sim_code").agg(count.alias("_n")), "sim_code")
+            .groupBy("tax_code").agg(F.sum("_n").alias("active_offers")),
+        db["account_holders"].groupBy("tax_code").agg(F.countDistinct("iban").alias("accounts")),
+        sims.select("tax_code", "phone").distinct().join(statements, "phone").groupBy("tax_code").agg(
+            F.sum("credited").alias("credited"), F.sum("debited").alias("debited"), F.max("last_date").alias("last_movement")),
+        db["employees"].select("tax_code", F.lit(True).alias("is_employee")).distinct(),
+    ]
+    out = newest
+    for fact in facts:
+        out = out.join(fact, "tax_code", "left")
+
+    def amount(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast(money).alias(c)
+
+    def number(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+    return out.select("tax_code", "first_name", "last_name", "address", number("active_sims"), number("archived_sims"), amount("credit"),
+                      number("active_offers"), number("accounts"), amount("credited"), amount("debited"), "last_movement",
+                      F.coalesce("is_employee", F.lit(False)).alias("is_employee"))
+
+
+CUSTOMER_OVERVIEW_SQL = """
+WITH p AS (SELECT *, row_number() OVER () AS n FROM persons),
+newest AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY tax_code ORDER BY n DESC) = 1),
+moves AS (SELECT s.tax_code, sum(m.credited) AS credited, sum(m.debited) AS debited, max(m.last_date) AS last_movement
+          FROM (SELECT DISTINCT tax_code, phone FROM active_sims) s JOIN (""" + ALL_SIM_STATEMENTS_SQL + """) m USING (phone) GROUP BY 1),
+sims AS (SELECT tax_code, count(*) AS n, sum(credit) AS credit FROM active_sims GROUP BY 1),
+gone AS (SELECT tax_code, count(*) AS n FROM inactive_sims GROUP BY 1),
+offers AS (SELECT s.tax_code, count(*) AS n FROM (SELECT DISTINCT tax_code, sim_code FROM active_sims) s JOIN active_offers USING (sim_code) GROUP BY 1),
+banks AS (SELECT tax_code, count(DISTINCT iban) AS n FROM account_holders GROUP BY 1)
+SELECT w.tax_code, w.first_name, w.last_name, w.address, coalesce(sims.n, 0) AS active_sims, coalesce(gone.n, 0) AS archived_sims,
+  CAST(coalesce(sims.credit, 0) AS DECIMAL(17,2)) AS credit, coalesce(offers.n, 0) AS active_offers, coalesce(banks.n, 0) AS accounts,
+  CAST(coalesce(moves.credited, 0) AS DECIMAL(17,2)) AS credited, CAST(coalesce(moves.debited, 0) AS DECIMAL(17,2)) AS debited,
+  moves.last_movement, w.tax_code IN (SELECT tax_code FROM employees WHERE tax_code IS NOT NULL) AS is_employee
+FROM newest w LEFT JOIN sims USING (tax_code) LEFT JOIN gone USING (tax_code) LEFT JOIN offers USING (tax_code)
+  LEFT JOIN banks USING (tax_code) LEFT JOIN moves USING (tax_code)
+WHERE w.tax_code IS NOT NULL
+"""
+
+
+def run_customer_overview(spark: SparkSession, path: str) -> DataFrame:
+    db = {t: read_table(spark, path, t, ordered=t == "persons")
+          for t in ("persons", "employees", "active_sims", "inactive_sims", "active_offers", "account_holders")}
+    return customer_overview(db, all_sim_statements(run_ledger(spark, path)))

@@ -257,3 +257,69 @@ def test_assign_serial_ids(spark, data_dir, scale):
     persons = I.read_table(spark, path, "persons", ordered=True)
     employees = I.read_table(spark, path, "employees")
     _check(I.assign_serial_ids(I.new_hires(persons, employees), employees), exp, ["tax_code", "employee_id"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_degrees(spark, data_dir, scale):
+    path = f"{data_dir}/{scale}"
+    staff = {r["tax_code"] for r in B.rows(path, "employees")}
+    out = []
+    for r in B.rows(path, "degrees"):
+        reason = None
+        if any(r[c] is None for c in ("degree_id", "institute", "level", "tax_code")):
+            reason = "missing"
+        elif B.longer(r["institute"], 40) or B.longer(r["faculty"], 40) or B.longer(r["tax_code"], 16):
+            reason = "too_long"
+        elif r["level"] not in ("diploma", "bachelor", "master"):
+            reason = "bad_level"
+        elif r["level"] == "diploma" and r["faculty"] is not None:
+            reason = "bad_faculty"
+        elif r["tax_code"] not in staff:
+            reason = "no_employee"
+        out.append({**r, "reason": reason})
+    B.first_come(out, [("degree_id",)])
+    _check(I.run_ingest_degrees(spark, path), out, ["degree_id", "institute", "level", "awarded_on", "faculty", "tax_code", "reason"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_accounts(spark, data_dir, scale):
+    path = f"{data_dir}/{scale}"
+    accounts, holders = [], []
+    for r in B.rows(path, "accounts"):
+        missing = any(v is None for v in r.values())
+        long = B.longer(r["iban"], 27) or B.longer(r["account_number"], 30) or B.longer(r["bank"], 40)
+        accounts.append({**r, "reason": "missing" if missing else "too_long" if long else None})
+    B.first_come(accounts, [("iban",), ("account_number",)])
+    known = {r["iban"] for r in accounts if r["reason"] is None}
+    people = {r["tax_code"] for r in B.rows(path, "persons")}
+    for r in B.rows(path, "account_holders"):
+        reason = None
+        if any(v is None for v in r.values()):
+            reason = "missing"
+        elif B.longer(r["iban"], 27) or B.longer(r["tax_code"], 16) or B.longer(r["city"], 20):
+            reason = "too_long"
+        elif r["iban"] not in known:
+            reason = "no_account"
+        elif r["tax_code"] not in people:
+            reason = "no_person"
+        holders.append({**r, "reason": reason})
+    B.first_come(holders, [("iban", "tax_code")])
+    cols = ["table_name", "iban", "account_number", "bank", "tax_code", "city", "reason"]
+    blank = dict.fromkeys(cols)
+    expected = [{**blank, **r, "table_name": t} for t, rows in (("accounts", accounts), ("account_holders", holders)) for r in rows]
+    _check(I.run_ingest_accounts(spark, path), expected, cols)
+
+
+def test_fill_defaults_keeps_given_columns(spark, tmp_path):
+    plans = spark.createDataFrame([("A", 5, None), ("B", 7, 3)], "plan_name string, price smallint, data_quota smallint")
+    got = {tuple(r) for r in I.fill_defaults({"plans": plans}, str(tmp_path / "new")).collect()}
+    assert got == {("plans", "minute_quota", "0", 2), ("plans", "message_quota", "0", 2)}
+    stored = spark.read.parquet(str(tmp_path / "new" / "plans.parquet"))
+    assert sorted(tuple(r) for r in stored.select("plan_name", "minute_quota", "price").collect()) == [("A", 0, 5), ("B", 0, 7)]
+    assert stored.filter("data_quota IS NULL").count() == 1
+
+
+def test_fill_defaults_of_events(spark, tmp_path):
+    calls = spark.createDataFrame([("1", "2", 5, "missed")], "phone string, peer_phone string, duration_us long, status string")
+    got = {tuple(r) for r in I.fill_defaults({"calls": calls}, str(tmp_path / "new"), AS_OF, 7).collect()}
+    assert got == {("calls", "event_date", "2025-02-01", 1), ("calls", "time_us", "7", 1)}

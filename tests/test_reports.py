@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from simledger.catalog import SNAPSHOT_TABLES
 from simledger.operators import reports as R
 
 from oracle import assert_same, duck
@@ -18,6 +19,7 @@ CASES = [
     ("engaged_subscribers", R.run_engaged_subscribers, R.ENGAGED_SUBSCRIBERS_SQL),
     ("longest_calls", R.run_longest_calls, R.LONGEST_CALLS_SQL),
     ("all_sim_statements", R.run_all_sim_statements, R.ALL_SIM_STATEMENTS_SQL),
+    ("customer_overview", R.run_customer_overview, R.CUSTOMER_OVERVIEW_SQL),
     ("dormant_sims", R.run_dormant_sims, R.DORMANT_SIMS_SQL),
 ]
 
@@ -26,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, data_dir, name, job, sql, scale):
     path = f"{data_dir}/{scale}"
-    n = assert_same(job(spark, path), duck(path), sql)
+    n = assert_same(job(spark, path), duck(path, (*SNAPSHOT_TABLES, "account_holders")), sql)
     if scale == "sf0.01" and name != "top_paid_multi_offer_staff":
         assert n > 0
 
