@@ -12,7 +12,6 @@ the bytes of the ids.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 
 import pyarrow as pa
@@ -124,21 +123,12 @@ def decode(df: DataFrame, ranks_path: str | None = None, ids: str = "ids") -> Da
 
 
 def digest_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Per row the number of ids, a digest of their decimal forms and one of the decoded bytes."""
-    decoded = decode(encoded.select("doc_id", "ids"), ranks_path)
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-    def run(batches):
-        decimal = [str(i) for i in range(1 << 16)]
-        for batch in batches:
-            rows = as_lists(batch.column("ids"))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(r) for r in rows], pa.int64()),
-                pa.array([hashlib.sha256(" ".join([decimal[i] if i < 1 << 16 else str(i) for i in r]).encode()).hexdigest() for r in rows]),
-                pa.array([hashlib.sha256(b).hexdigest() for b in batch.column("decoded").to_pylist()])],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(run, schema)
+    """Per row the number of ids, a digest of their decimal forms and one of the decoded bytes; null ids count as none."""
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return decode(encoded.select("doc_id", ids.alias("ids")), ranks_path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def run_token_digests(spark: SparkSession, path: str) -> DataFrame:
