@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simledger.llm.texts import as_lists, map_texts
+from simledger.llm.texts import as_lists, map_texts, written
 
 #: Split pattern of the rank files: contractions, letters, numbers, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,5 +132,9 @@ def digest_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFram
 
 
 def run_token_digests(spark: SparkSession, path: str) -> DataFrame:
-    """Encode every document, decode the ids again and give digests of both."""
-    return digest_tokens(encode(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")))
+    """Encode every document, decode the ids again and give digests of both.
+
+    The ids are written in between, so a lost executor doesn't cost the encoding again.
+    """
+    encoded = encode(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")).select("doc_id", "ids")
+    return digest_tokens(written(spark, encoded, "token-ids"))
