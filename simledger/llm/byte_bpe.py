@@ -2,9 +2,10 @@
 
 A text over ``chunk`` characters is cut into overlapping chunks, one row each, that
 tasks pre-tokenise in parallel. Two neighbours are stitched at the first place in their
-overlap where both see a token boundary: from there on both scans agree, as the split
-pattern never looks back. Each stitched piece is then encoded by itself and the pieces'
-ids are joined in order. Where an overlap holds no common boundary (one run of letters
+overlap where both see a token boundary behind a character other than white space: from
+there on both scans agree, as the split pattern never looks back. Behind white space the
+pattern looks ahead, so a piece that ended there could split differently. Each stitched piece is then encoded by itself and the pieces'
+ids are joined in order. Where an overlap holds no such boundary (one run of letters
 or spaces longer than it), the rest of the text is encoded as one piece. Decoding joins
 the bytes of the ids.
 """
@@ -56,7 +57,8 @@ def _stitched(long: DataFrame, text: str, chunk: int, overlap: int) -> DataFrame
     """Rows (text_key, at, piece): each distinct long text cut where its chunks' scans agree.
 
     ``bounds`` are the token boundaries (character positions in the whole text) that a
-    chunk's scan sees in the overlap at its start and in the one at its end.
+    chunk's scan sees in the overlap at its start and in the one at its end, there without
+    those behind white space.
     """
     texts = long.select("text_key", text).dropDuplicates(["text_key"])
     starts = F.sequence(F.lit(0), F.length(text) - 1, F.lit(chunk))
@@ -73,7 +75,7 @@ def _stitched(long: DataFrame, text: str, chunk: int, overlap: int) -> DataFrame
                 # A match that touches the chunk's end may go on beyond it, so its end is no boundary.
                 ends = [m.start() for m in split.finditer(part)]
                 heads.append([at + e for e in ends if e <= overlap])
-                tails.append([at + e for e in ends if e >= chunk])
+                tails.append([at + e for e in ends if e >= chunk and not part[e - 1].isspace()])
             return heads, tails
         return compute
 

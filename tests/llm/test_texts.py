@@ -69,6 +69,15 @@ def test_byte_bpe(docs, texts, none, chunk, overlap):
     assert byte_bpe.encode(none).count() == 0
 
 
+@pytest.mark.parametrize("gap", ["\n\n", " \t", "\n \n", "\n" * 60])
+def test_byte_bpe_of_white_space_before_a_chunk(spark, gap):
+    whole = tiktoken.Encoding("whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(byte_bpe.default_ranks()), special_tokens={})
+    text = ("word " * 60)[:299 - len(gap)] + "." + gap + "foo bar " * 60
+    assert text[300:303] == "foo"
+    coded = byte_bpe.encode(spark.createDataFrame([(1, text)], "doc_id long, text string"), chunk=300, overlap=40)
+    assert coded.first().ids == whole.encode_ordinary(text)
+
+
 def test_licenses(spark, docs, texts, none):
     made = [(1, "Released under the MIT License. Released under the MIT license"), (2, "Lisensed under the Apache license, version 2.0"), (3, "under the mit")]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string").select(F.col("doc_id") + 5000, "text"))
