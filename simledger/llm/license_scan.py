@@ -1,9 +1,11 @@
-"""License notices in texts: exact phrases, and fuzzy matches of short notices.
+"""License notices in texts: exact phrases, and fuzzy matches of the phrases and of short notices.
 
 A notice may differ by up to ``max_edits`` characters. It is split into one more piece
 than that, so at least one piece stands unchanged in every match (pigeonhole); exact
 searches for the pieces find the places worth a look, and only there a bounded-error
-regular expression verifies the match and counts its edits. All matching is on the
+regular expression verifies the match and counts its edits. A phrase may differ less the
+shorter it is, and never in the word that names its license: one letter turns "cc by nc"
+into another license. That word is then what is searched for. All matching is on the
 text's lower-case words joined by single spaces, so line breaks and marks don't matter.
 """
 
@@ -20,6 +22,10 @@ from simledger.llm.texts import map_texts, words_of
 
 #: Phrases that name a license wherever their words stand in a row, with its label.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
+#: Words of the phrases that tell licenses apart, so a fuzzy match has them unchanged.
+NAMES = frozenset({"mit", "2", "nc"})
+#: A phrase may have one edit for so many characters.
+EDIT_CHARS = 8
 
 #: Short notices searched with errors, with the label of their license.
 NOTICES = (
@@ -44,14 +50,30 @@ _ADDED = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("ex
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice's words, and its pieces with their places in it."""
+    """A notice's words, its pieces with their places in it, and the expression that verifies a match.
+
+    With a ``name``, one of its words, a match has that word unchanged and starts and ends with whole words.
+    """
 
     text: bytes
     label: str
     max_edits: int
+    name: bytes = b""
+
+    @property
+    def pattern(self) -> regex.Pattern:
+        near = lambda part: rb"(?:%s){e<=%d}" % (part, self.max_edits)
+        if not self.name:
+            return regex.compile(b"(?b)" + near(self.text))
+        before, after = (b" %s " % self.text).split(b" %s " % self.name, 1)
+        parts = [near(before.strip())] * bool(before) + [self.name] + [near(after.strip())] * bool(after)
+        return regex.compile(b"(?b)(?<= )%s(?= )" % b" ".join(parts))
 
     @property
     def seeds(self) -> list[tuple[bytes, int]]:
+        if self.name:
+            word = b" %s " % self.name
+            return [(word, (b" %s " % self.text).index(word) - 1)]
         n = self.max_edits + 1
         cuts = [len(self.text) * i // n for i in range(n + 1)]
         return [(self.text[a:b], a) for a, b in zip(cuts, cuts[1:])]
@@ -70,14 +92,15 @@ def fuzzy_matches(text: bytes, notice: Notice, seeds, pattern) -> list[tuple[int
 
     Neighbouring candidate places are verified as one region, so each match is reported once.
     """
-    reach = notice.max_edits
+    reach = notice.max_edits + 1
     regions: list[list[int]] = []
     for a, b in sorted((s - at - reach, s - at + len(notice.text) + reach) for piece, at in seeds for s in places(text, piece)):
         if regions and a <= regions[-1][1]:
             regions[-1][1] = max(b, regions[-1][1])
         else:
             regions.append([max(a, 0), b])
-    return [(*m.span(), sum(m.fuzzy_counts)) for a, b in regions for m in pattern.finditer(text, a, min(b, len(text)))]
+    found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in regions for m in pattern.finditer(text, a, min(b, len(text)))]
+    return [m for m in found if m[2] <= notice.max_edits]
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=NOTICES, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -85,13 +108,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=
 
     The score is 1 for an exact phrase, else the share of unchanged characters of the
     best fuzzy match, else 0. Null and empty texts have no spans. A text that repeats a
-    notice has a span for each place. Existing columns of these names are replaced.
+    notice has a span for each place; a phrase within a span of its license has none of its
+    own among the fuzzy ones. Existing columns of these names are replaced.
     """
     exact = [(f" {p} ".encode(), label, p.count(" ") + 1) for p, label in phrases]
     fuzzy = [Notice(n.encode(), label, max_edits) for n, label in notices]
+    short = [Notice(p.encode(), label, min(max_edits, len(p) // EDIT_CHARS), next((w.encode() for w in p.split() if w in NAMES), b""))
+             for p, label in phrases]
 
     def start():
-        search = [(n, n.seeds, regex.compile(rb"(?b)(?:%s){e<=%d}" % (n.text, n.max_edits))) for n in fuzzy]
+        search = [(n, n.seeds, n.pattern, is_phrase) for group, is_phrase in ((fuzzy, False), (short, True)) for n in group]
 
         def compute(texts, rows):
             counts, exacts, fuzzies, scores = [], [], [], []
@@ -101,12 +127,17 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=
                 # The blank before a word has as many blanks before it as the word has words.
                 found = [(label, w := line.count(b" ", 0, at), w + n, 0) for p, label, n in exact for at in places(line, p)]
                 near, best = [], 1.0 if found else 0.0
-                for notice, seeds, pattern in search:
+                inside = {(label, w) for label, a, b, _ in found for w in range(a, b)}
+                for notice, seeds, pattern, is_phrase in search:
                     for a, b, edits in fuzzy_matches(line, notice, seeds, pattern):
                         got = line[a:b]
                         a, b = a + len(got) - len(got.lstrip()), b - len(got) + len(got.rstrip())
-                        near.append((notice.label, line.count(b" ", 0, a) - 1, line.count(b" ", 0, b), edits))
                         best = max(best, 1 - edits / len(notice.text))
+                        first, end = line.count(b" ", 0, a) - 1, line.count(b" ", 0, b)
+                        if is_phrase and {(notice.label, first), (notice.label, end - 1)} <= inside:
+                            continue
+                        near.append((notice.label, first, end, edits))
+                        inside.update((notice.label, w) for w in range(first, end))
                 counts.append(len(words))
                 exacts.append(found)
                 fuzzies.append(near)

@@ -92,6 +92,20 @@ def test_licenses(spark, docs, texts, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+# Made-up notices with spelling mistakes, and such of other licenses that differ by as little.
+@pytest.mark.parametrize("text, want", [
+    ("Distributed under the MIT Licence", [("mit", 1, 5, 1)]),
+    ("Available under the Apache Licence, Version 2.0", [("apache-2", 3, 7, 1)]),
+    ("pictures: CC-BI-NC", [("cc-by-nc", 1, 4, 1)]),
+    ("Released under the MIT Licence", [("mit", 0, 5, 1)]),
+    ("CC-BY-ND", []), ("Distributed under the MPL License", []), ("the Apache License, Version 1.1", []), ("Undr teh MIT Licence", []),
+])
+def test_misspelt_phrases(spark, text, want):
+    found = license_scan.scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert [tuple(s) for s in found.fuzzy_spans] == want
+    assert bool(want) == (found.license_score > 0.85)
+
+
 def test_measures(docs, texts, none):
     want = []
     for i, text in texts:
