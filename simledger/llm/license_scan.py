@@ -87,6 +87,14 @@ def places(text: bytes, piece: bytes):
         at = text.find(piece, at + 1)
 
 
+def matches_between(text: bytes, start: int, stop: int, pattern: regex.Pattern, max_edits: int):
+    """Every match in a region, in order. A search gives the region's best match, so worse ones before it are searched for too."""
+    while (m := pattern.search(text, start, stop)) and sum(m.fuzzy_counts) <= max_edits:
+        yield from matches_between(text, start, m.start(), pattern, max_edits)
+        yield (*m.span(), sum(m.fuzzy_counts))
+        start = m.end()
+
+
 def fuzzy_matches(text: bytes, notice: Notice, seeds, pattern) -> list[tuple[int, int, int]]:
     """(start, end, edits) of the notice's matches with at most its number of edits.
 
@@ -99,8 +107,7 @@ def fuzzy_matches(text: bytes, notice: Notice, seeds, pattern) -> list[tuple[int
             regions[-1][1] = max(b, regions[-1][1])
         else:
             regions.append([max(a, 0), b])
-    found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in regions for m in pattern.finditer(text, a, min(b, len(text)))]
-    return [m for m in found if m[2] <= notice.max_edits]
+    return [m for a, b in regions for m in matches_between(text, a, min(b, len(text)), pattern, notice.max_edits)]
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=NOTICES, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -98,6 +98,10 @@ def test_licenses(spark, docs, texts, none):
     ("Available under the Apache Licence, Version 2.0", [("apache-2", 3, 7, 1)]),
     ("pictures: CC-BI-NC", [("cc-by-nc", 1, 4, 1)]),
     ("Released under the MIT Licence", [("mit", 0, 5, 1)]),
+    ("Mozilla Publik License, Mozilla Public License", [("mpl-2", 0, 3, 1), ("mpl-2", 3, 6, 0)]),
+    ("Mozila Publik License, Mozilla Publik License, Mozilla Public License, Mozilla Publik License",
+     [("mpl-2", 0, 3, 2), ("mpl-2", 3, 6, 1), ("mpl-2", 6, 9, 0), ("mpl-2", 9, 12, 1)]),
+    ("CC-BI-NC, CC-BY-NC and CC-B-NC", [("cc-by-nc", 0, 3, 1), ("cc-by-nc", 7, 10, 1)]),
     ("CC-BY-ND", []), ("Distributed under the MPL License", []), ("the Apache License, Version 1.1", []), ("Undr teh MIT Licence", []),
 ])
 def test_misspelt_phrases(spark, text, want):
