@@ -170,9 +170,12 @@ def read_tokens(index: DataFrame, folder: str) -> DataFrame:
 
     ``index`` has the rows that ``write_tokens`` gave, one for each file.
     """
-    before = Window.orderBy(F.get("doc_ids", F.lit(0)).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = max(index.count(), 1)
-    starts = index.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).repartition(files)
+    # One task sums over all files, so their lists of documents stay out of it.
+    sums = (index.select("file", "ids", F.get("doc_ids", F.lit(0)).alias("first"))
+            .select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before")))
+    starts = index.join(sums, "file").repartition(files)
 
     def run(batches):
         for batch in batches:

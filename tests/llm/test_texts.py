@@ -154,6 +154,13 @@ def test_token_files(spark, docs, texts, none, tmp_path):
     assert token_store.write_tokens(none, str(tmp_path)).count() == 0
 
 
+def test_running_sum_over_files_leaves_out_their_documents(spark, tmp_path, capsys):
+    spark.createDataFrame([("a", 3, [1, 2]), ("b", 4, [3])], "file string, ids long, doc_ids array<long>").write.parquet(f"{tmp_path}/index")
+    token_store.read_tokens(spark.read.parquet(f"{tmp_path}/index"), str(tmp_path)).explain("formatted")
+    single = [x for x in capsys.readouterr().out.split("\n\n") if "SinglePartition" in x]
+    assert single and not any("doc_ids" in x for x in single)
+
+
 def test_bounds_of_a_token_file():
     import numpy as np
     counts = np.random.default_rng(0).integers(1, 5000, 3000)
