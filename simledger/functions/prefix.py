@@ -1,10 +1,8 @@
 """Running sums per key that stay parallel when one key holds most of the rows.
 
-A window partitioned by the key alone would sort all of a hot key's rows in one
-task. Instead rows are split into buckets (for events, a key's calendar day): the
-bucket totals are a partial aggregate, a window over each key's bucket totals (one
-row per key and day, bounded by the calendar rather than the traffic) gives each
-bucket its offset, and a window within (key, bucket) finishes the sum.
+A window partitioned by the key alone sorts all of a key's rows in one task. Keys with very
+many rows are therefore cut into parts by their order, of about as many rows each: every part is
+summed by itself, and the totals of the parts before it are added.
 """
 
 from __future__ import annotations
@@ -13,18 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Rows of one key that a task may sort.
+BUSY_ROWS = 1_000_000
 
-def running_sum(df: DataFrame, key: list[str], bucket: str, order: list[str], value: Column | str,
-                name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to and including this
-    one, in (bucket, *order) order. Order columns must make rows unique within a key."""
-    v = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_v", v.cast("long"))
-    totals = staged.groupBy(*key, bucket).agg(F.sum("_v").alias("_bt"))
-    before = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*key, bucket, F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", F.sum("_v").over(within))
-    return (local.join(offsets, [*key, bucket])
-            .withColumn(name, F.col("_off") + F.col("_local"))
-            .drop("_v", "_off", "_local"))
+
+def spread_busy_keys(df: DataFrame, key: list[str], steps: list[str], rows: int = BUSY_ROWS) -> tuple[DataFrame, str | None]:
+    """``df`` with a column that numbers the parts of keys with over ``rows`` rows, and that column's name.
+
+    ``steps`` are the leading columns of the keys' order, without nulls; a part holds whole steps.
+    Without such keys ``df`` stays as it is and the name is None. ``df`` is read several times,
+    so it should be a stored table.
+    """
+    busy = df.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > rows).select(*key)
+    if busy.isEmpty():
+        return df, None
+    counts = df.join(busy, key, "left_semi").groupBy(*key, *steps).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*key).orderBy(*steps).rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.select(*key, *steps, F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / rows).alias("_part"))
+    return df.join(parts, [*key, *steps], "left").fillna(0, ["_part"]), "_part"
+
+
+def running_sum(df: DataFrame, key: list[str], order: list[str], value: Column | str, name: str, part: str | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Order columns must make rows unique within a key. ``part`` is the column that
+    ``spread_busy_keys`` gave, if any.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    within = Window.partitionBy(*key, *([part] if part else [])).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = df.withColumn(name, F.sum(value.cast("long")).over(within))
+    if part is None:
+        return summed
+    totals = df.groupBy(*key, part).agg(F.sum(value.cast("long")).alias("_total"))
+    before = Window.partitionBy(*key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key, part, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    return summed.join(offsets, [*key, part]).withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
