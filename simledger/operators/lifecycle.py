@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simledger.catalog import AS_OF, USAGE_FEEDS
-from simledger.sources.tables import load_snapshot, write_parquet
+from simledger.sources.tables import load_snapshot, stored, write_parquet
 from simledger.session import run_dir
 
 OFFER_KEY = ["plan_name", "sim_code"]
@@ -37,11 +38,11 @@ def archive_offers(active_offers: DataFrame, inactive_offers: DataFrame, targets
     Refused: 'bad_dates' when activated after ``as_of`` (or undated), 'duplicate'
     when the archive already holds the offer's plan, SIM and activation date.
     """
-    stored = inactive_offers.select(*ARCHIVED_OFFER_KEY).distinct().withColumn("_held", F.lit(True))
-    t = targets.select(*OFFER_KEY, "activated_on").join(stored, ARCHIVED_OFFER_KEY, "left")
+    held = inactive_offers.select(*ARCHIVED_OFFER_KEY).distinct().withColumn("_held", F.lit(True))
+    t = targets.select(*OFFER_KEY, "activated_on").join(held, ARCHIVED_OFFER_KEY, "left")
     outcome = (F.when(F.col("activated_on").isNull() | (F.col("activated_on") > F.lit(as_of)), "bad_dates")
                .when(F.col("_held"), "duplicate").otherwise("archived"))
-    outcomes = t.select(*OFFER_KEY, "activated_on", F.lit(as_of).alias("deactivated_on"), outcome.alias("outcome"))
+    outcomes = stored(t.select(*OFFER_KEY, "activated_on", F.lit(as_of).alias("deactivated_on"), outcome.alias("outcome")), "offer-moves")
     archived = outcomes.filter(F.col("outcome") == "archived")
     new_active = active_offers.join(archived.select(*OFFER_KEY), OFFER_KEY, "left_anti")
     new_archive = inactive_offers.unionByName(archived.select(*ARCHIVED_OFFER_KEY, "deactivated_on"))
@@ -60,21 +61,22 @@ def expire_offers(db: dict[str, DataFrame], as_of: dt.date = AS_OF) -> Moved:
     return archive_offers(db["active_offers"], db["inactive_offers"], targets, as_of)
 
 
-def _usage(db: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for t in USAGE_FEEDS:
-        part = db[t].select("phone")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _with_counts(moves: DataFrame, tables: list[DataFrame], key: str, name: str) -> DataFrame:
+    """``moves`` with the number of rows that ``tables`` hold of each archived key; 0 for the others."""
+    if not tables:
+        return moves.withColumn(name, F.lit(0).cast("long"))
+    counts = reduce(DataFrame.union, [t.select(key) for t in tables]).groupBy(key).agg(F.count("*").alias("_n"))
+    return (moves.join(counts, key, "left")
+            .withColumn(name, F.when(F.col("outcome") == "archived", F.coalesce("_n", F.lit(0))).otherwise(0).cast("long")).drop("_n"))
 
 
 def cascade_sim_delete(db: dict[str, DataFrame], removed: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Drop the removed SIMs' rows from both offer tables (by SIM code) and the four
-    usage feeds (by phone). Returns per-table counts and the new child tables."""
+    """Drop the removed SIMs' rows from both offer tables (by SIM code) and those of the four usage
+    feeds that ``db`` has (by phone). Returns per-table counts and the new child tables."""
     codes = removed.select("sim_code").distinct()
     phones = removed.select("phone").distinct()
     new, counts = {}, None
-    for t, key, keys in [(t, "sim_code", codes) for t in OFFER_TABLES] + [(t, "phone", phones) for t in USAGE_FEEDS]:
+    for t, key, keys in [(t, "sim_code", codes) for t in OFFER_TABLES] + [(t, "phone", phones) for t in USAGE_FEEDS if t in db]:
         df = db[t]
         hit = df.join(keys.withColumn("_hit", F.lit(True)), key, "left")
         c = hit.agg(F.sum(F.when(F.col("_hit"), 1).otherwise(0)).cast("long").alias("rows_removed"),
@@ -96,17 +98,11 @@ def archive_sims(db: dict[str, DataFrame], targets: DataFrame, as_of: dt.date =
     t = targets.select("sim_code", "activated_on", "phone", "tax_code").join(held, "sim_code", "left")
     outcome = (F.when(F.col("activated_on").isNull() | (F.col("activated_on") > F.lit(as_of)), "bad_dates")
                .when(F.col("_held"), "duplicate").otherwise("archived"))
-    t = t.withColumn("outcome", outcome)
+    t = stored(t.withColumn("outcome", outcome).drop("_held"), "sim-moves")
     archived = t.filter(F.col("outcome") == "archived")
-
-    offers = (db["active_offers"].select("sim_code").unionByName(db["inactive_offers"].select("sim_code"))
-              .groupBy("sim_code").agg(F.count(F.lit(1)).alias("offers_removed")))
-    usage = _usage(db).groupBy("phone").agg(F.count(F.lit(1)).alias("usage_removed"))
-    arch = F.col("outcome") == "archived"
-    outcomes = (t.join(offers, "sim_code", "left").join(usage, "phone", "left")
-                .select("sim_code", "phone", "outcome",
-                        F.when(arch, F.coalesce("offers_removed", F.lit(0))).otherwise(0).cast("long").alias("offers_removed"),
-                        F.when(arch, F.coalesce("usage_removed", F.lit(0))).otherwise(0).cast("long").alias("usage_removed")))
+    counted = _with_counts(t, [db[x] for x in OFFER_TABLES], "sim_code", "offers_removed")
+    outcomes = _with_counts(counted, [db[x] for x in USAGE_FEEDS if x in db], "phone", "usage_removed").select(
+        "sim_code", "phone", "outcome", "offers_removed", "usage_removed")
     _, children = cascade_sim_delete(db, archived.select("sim_code", "phone"))
     tables = dict(children)
     tables["active_sims"] = db["active_sims"].join(archived.select("sim_code"), "sim_code", "left_anti")
@@ -192,7 +188,7 @@ def _refused_along_chains(entries: DataFrame) -> DataFrame:
     """
     refused = -1
     while True:
-        entries = entries.checkpoint()
+        entries = stored(entries, "key-chains")
         before, refused = refused, entries.filter("refused").count()
         if refused == before:
             return entries
@@ -222,7 +218,8 @@ def rekey_persons(db: dict[str, DataFrame], mapping: DataFrame) -> Moved:
     moving = split.select(F.col("old_tax_code").alias("new_tax_code"), F.lit(True).alias("_moving"))
     m = (m.join(claims, "new_tax_code").join(split, "old_tax_code").join(taken, "new_tax_code", "left").join(moving, "new_tax_code", "left")
          .withColumn("_clash", F.col("_claimed") | F.col("_split") | (F.col("old_tax_code") == F.col("new_tax_code"))
-                     | (F.coalesce("_taken", F.lit(False)) & F.col("_moving").isNull())).checkpoint())
+                     | (F.coalesce("_taken", F.lit(False)) & F.col("_moving").isNull())))
+    m = stored(m, "key-changes")
     chains = _refused_along_chains(m.groupBy(F.col("old_tax_code").alias("old")).agg(
         F.max(F.when(F.col("_taken"), F.col("new_tax_code"))).alias("next"),
         F.max(F.coalesce(F.col("_blocked"), F.lit(False)) | F.col("_clash")).alias("refused")))
@@ -248,7 +245,7 @@ def _write_tables(tables: dict[str, DataFrame], out: str) -> None:
 
 def _write_move(spark: SparkSession, job: str, moved: Moved, out: str | None) -> DataFrame:
     out = out or run_dir(spark, job)
-    outcomes = moved.outcomes.checkpoint()
+    outcomes = stored(moved.outcomes, "outcomes")
     write_parquet(outcomes.filter(F.col("outcome") != "archived"), f"{out}/refused")
     _write_tables(moved.tables, out)
     return outcomes
@@ -304,7 +301,7 @@ def run_rekey_persons(spark: SparkSession, path: str, mapping: DataFrame, out: s
     db = load_snapshot(spark, path, ("persons", "employees", *FIXED_REFERENCES))
     moved = rekey_persons(db, mapping)
     out = out or run_dir(spark, "rekey_persons")
-    outcomes = moved.outcomes.checkpoint()
+    outcomes = stored(moved.outcomes, "outcomes")
     _write_tables(moved.tables, out)
     return outcomes
 

@@ -1,13 +1,15 @@
-"""Multi-step jobs: the nightly maintenance cycle and the close of a billing period.
+"""Multi-step jobs: the nightly maintenance cycle, the close of a billing period, and the
+billing of a backlog of months.
 
-Each step reads the state the previous one left. Intermediate states are
-checkpointed so that every step plans against materialised tables rather than an
-ever-growing lineage, and a lost executor recomputes at most one step.
+Each step reads the state the previous one left. Every table of the new state is written
+once and read back, so later steps plan against stored tables, and a lost executor
+recomputes at most one step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,52 +17,52 @@ from pyspark.sql import functions as F
 from simledger.catalog import AS_OF, USAGE_FEEDS
 from simledger.operators import lifecycle, rating, reports
 from simledger.operators.renewal import renew_offers
-from simledger.sources.tables import SEQ, load_snapshot, write_parquet
+from simledger.sources.tables import SEQ, load_snapshot, read_table, stored, write_parquet
 from simledger.session import run_dir
 
 STATE_TABLES = ("active_sims", "inactive_sims", "active_offers", "inactive_offers", "plans") + USAGE_FEEDS
 
 
-def _settle(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {k: v.checkpoint() for k, v in tables.items()}
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def nightly_maintenance(db: dict[str, DataFrame], as_of: dt.date = AS_OF):
+def nightly_maintenance(db: dict[str, DataFrame], out: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Expire offers, then expire SIMs with their dependants, then renew due offers.
 
-    Returns (remaining offers with their SIM's credit, new state, step outcomes).
+    Returns the new state, written to ``out/state``; ``out/renewals`` has the outcome of each due
+    offer and ``out/refused`` the rows that the archives refused. ``db`` may lack usage feeds: those it
+    has lose the rows of archived SIMs.
     """
     expired_offers = lifecycle.expire_offers(db, as_of)
-    state = {**db, **_settle(expired_offers.tables)}
+    state = {**db, **expired_offers.tables, "active_offers": stored(expired_offers.tables["active_offers"], "unexpired-offers")}
     expired_sims = lifecycle.expire_sims(state, as_of)
-    state = {**state, **_settle(expired_sims.tables)}
-    renewals, offers, sims = renew_offers(state["active_offers"], state["plans"], state["active_sims"], as_of)
-    state["active_offers"], state["active_sims"] = offers.checkpoint(), sims.checkpoint()
-    result = (state["active_offers"].join(state["active_sims"].select("sim_code", "credit"), "sim_code", "left")
-              .select("plan_name", "sim_code", "minutes_left", "messages_left", "data_left", "renews_on", "credit"))
-    steps = {"expired_offers": expired_offers.outcomes, "expired_sims": expired_sims.outcomes, "renewals": renewals}
-    return result, state, steps
-
-
-def _write_cycle(out: str, state: dict[str, DataFrame], steps: dict[str, DataFrame]) -> None:
-    for name, df in state.items():
-        if name != "plans":
-            write_parquet(df.drop(SEQ) if SEQ in df.columns else df, f"{out}/state/{name}")
-    write_parquet(steps["renewals"], f"{out}/renewals")
-    for name in ("expired_offers", "expired_sims"):
-        write_parquet(steps[name].filter(F.col("outcome") != "archived"), f"{out}/refused/{name}")
+    state |= expired_sims.tables
+    renewals, state["active_offers"], state["active_sims"] = renew_offers(state["active_offers"], state["plans"], state["active_sims"], as_of)
+    write_parquet(renewals, f"{out}/renewals")
+    for name, moved in (("expired_offers", expired_offers), ("expired_sims", expired_sims)):
+        write_parquet(moved.outcomes.filter(F.col("outcome") != "archived"), f"{out}/refused/{name}")
+    return {name: df if name == "plans" else _written(df, f"{out}/state/{name}") for name, df in state.items()}
 
 
 def run_nightly_maintenance(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
-    out = out or run_dir(spark, "nightly_maintenance")
-    db = load_snapshot(spark, path, STATE_TABLES)
-    result, state, steps = nightly_maintenance(db, as_of)
-    _write_cycle(out, state, steps)
-    return spark.read.parquet(f"{out}/state/active_offers").join(
-        spark.read.parquet(f"{out}/state/active_sims").select("sim_code", "credit"), "sim_code", "left").select(
+    """The offers that remain after the cycle, with their SIM's credit."""
+    state = nightly_maintenance(load_snapshot(spark, path, STATE_TABLES), out or run_dir(spark, "nightly_maintenance"), as_of)
+    return state["active_offers"].join(state["active_sims"].select("sim_code", "credit"), "sim_code", "left").select(
         "plan_name", "sim_code", "minutes_left", "messages_left", "data_left", "renews_on", "credit")
 
 
+def _close(spark: SparkSession, path: str, out: str, as_of: dt.date):
+    """Rate the period's feeds, keep its accepted usage, and run the cycle on what that left."""
+    rated, sims, _, rated_dir = rating.rate_period(spark, path, f"{out}/rating")
+    db = load_snapshot(spark, path, ("inactive_sims", "inactive_offers", "plans"))
+    accepted = spark.read.parquet(f"{rated_dir}/rated")
+    db |= {feed: rating.stored_usage(accepted, feed) for feed in USAGE_FEEDS}
+    db |= {t: spark.read.parquet(f"{rated_dir}/{t}") for t in ("active_sims", "active_offers")}
+    return rated, sims, accepted, nightly_maintenance(db, out, as_of)
+
+
 def run_period_close(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
     """Rate the period's feeds, run the day-end cycle on the rated state, and publish
     the new state with the period's credit reconciliation and activity reports.
@@ -68,28 +70,15 @@ def run_period_close(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out
     Returns one row per step and table: rows written.
     """
     out = out or run_dir(spark, "period_close")
-    rated, sims, offers, rated_dir = rating.rate_period(spark, path, f"{out}/rating", job="period_close")
-    db = load_snapshot(spark, path, ("inactive_sims", "inactive_offers", "plans"))
-    accepted = spark.read.parquet(f"{rated_dir}/rated")
-    for feed in USAGE_FEEDS:
-        db[feed] = rating.stored_usage(accepted, feed)
-    db["active_sims"] = spark.read.parquet(f"{rated_dir}/active_sims")
-    db["active_offers"] = spark.read.parquet(f"{rated_dir}/active_offers")
-    _, state, steps = nightly_maintenance(db, as_of)
-    _write_cycle(out, state, steps)
+    rated, sims, _, state = _close(spark, path, out, as_of)
     write_parquet(rating.reconcile_credit(sims, rated), f"{out}/reports/reconcile_credit")
     write_parquet(reports.plan_activation_counts(state["plans"], state["active_offers"], state["inactive_offers"]),
                   f"{out}/reports/plan_activation_counts")
-    summary = None
-    for name in [n for n in state if n != "plans"]:
-        part = spark.read.parquet(f"{out}/state/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("state").alias("step"), F.lit(name).alias("table_name"), "rows")
-        summary = part if summary is None else summary.unionByName(part)
-    for name in ("rated", "rejected"):
-        part = spark.read.parquet(f"{rated_dir}/{name}").groupBy("kind").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("step"), F.col("kind").alias("table_name"), "rows")
-        summary = summary.unionByName(part)
-    return summary
+    rows = F.count(F.lit(1)).alias("rows")
+    counts = [df.agg(rows).select(F.lit("state").alias("step"), F.lit(name).alias("table_name"), "rows") for name, df in state.items() if name != "plans"]
+    counts += [spark.read.parquet(f"{out}/rating/{step}").groupBy("kind").agg(rows).select(F.lit(step).alias("step"), F.col("kind").alias("table_name"), "rows")
+               for step in ("rated", "rejected")]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def plan_revenue(rated: DataFrame, renewals: DataFrame, plans: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -115,10 +104,68 @@ def plan_revenue(rated: DataFrame, renewals: DataFrame, plans: DataFrame, as_of:
 def run_plan_revenue_by_month(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
     """Rate a period, run the nightly cycle on what it left, and report the revenue of both."""
     out = out or run_dir(spark, "plan_revenue_by_month")
-    _, _, _, rated_dir = rating.rate_period(spark, path, f"{out}/rating", job="plan_revenue_by_month")
-    rated = spark.read.parquet(f"{rated_dir}/rated")
-    db = load_snapshot(spark, path, ("inactive_sims", "inactive_offers", "plans"))
-    db |= {feed: rating.stored_usage(rated, feed) for feed in USAGE_FEEDS}
-    db |= {t: spark.read.parquet(f"{rated_dir}/{t}") for t in ("active_sims", "active_offers")}
-    _, _, steps = nightly_maintenance(db, as_of)
-    return plan_revenue(rated, steps["renewals"], db["plans"], as_of)
+    _, _, accepted, state = _close(spark, path, out, as_of)
+    return plan_revenue(accepted, spark.read.parquet(f"{out}/renewals"), state["plans"], as_of)
+
+
+# ---------------------------------------------------------------- a backlog of months
+
+#: State that one month leaves to the next.
+CARRIED = ("active_sims", "inactive_sims", "active_offers", "inactive_offers")
+
+
+def _months(feeds: dict[str, DataFrame]) -> list[dt.date]:
+    """First days of the months that any feed has events in, oldest first."""
+    seen = reduce(DataFrame.union, [df.select(F.trunc("event_date", "month").alias("month")).distinct() for df in feeds.values()])
+    return sorted(r.month for r in seen.distinct().collect() if r.month)
+
+
+def _next_month(month: dt.date) -> dt.date:
+    return (month + dt.timedelta(days=31)).replace(day=1)
+
+
+def bill_month(db: dict[str, DataFrame], feeds: dict[str, DataFrame], month: dt.date, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rate a month's events, run the nightly cycle as of the next month's first day, and account for each SIM.
+
+    Returns the accounts (one row per SIM that is active when the month begins) and the state
+    that the month leaves. An archived SIM's closing credit is what it lost.
+    """
+    after = _next_month(month)
+    own = {kind: df.where((F.col("event_date") >= F.lit(month)) & (F.col("event_date") < F.lit(after))) for kind, df in feeds.items()}
+    rated = rating.rate(own, db["active_sims"], db["active_offers"])
+    refused = F.col("outcome").isin(*rating.REJECTS)
+    write_parquet(rated.events.where(~refused), f"{out}/rated/month={month}")
+    write_parquet(rated.events.where(refused).withColumnRenamed("outcome", "reason"), f"{out}/rejected/month={month}")
+    used = {**db, "active_sims": rating.new_active_sims(db["active_sims"], rated), "active_offers": rating.new_active_offers(db["active_offers"], rated)}
+    left = nightly_maintenance(used, f"{out}/months/{month}", after)
+    credit = left["active_sims"].select("sim_code", F.col("credit").alias("_left"))
+    accounts = rating.reconcile_credit(db["active_sims"], rated).join(credit, "sim_code", "left")
+    gone = F.col("_left").isNull()
+    return accounts.select(
+        "sim_code", "phone", "opening_credit", F.col("topped_up").cast("decimal(17,2)").alias("topped_up"), F.col("charged").cast("decimal(17,2)").alias("charged"),
+        F.when(gone, F.lit(0)).otherwise(F.col("closing_credit") - F.col("_left")).cast("decimal(17,2)").alias("fees"),
+        F.coalesce("_left", "closing_credit").alias("closing_credit"), gone.alias("archived")), left
+
+
+def run_bill_backlog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Bill all months of the feeds in order, each from the credit and allowances that the one before left.
+
+    Writes rated and rejected events and the accounts by month, and the SIM and offer tables after
+    the last. Events without a date belong to no month. Returns the monthly account of every SIM.
+    """
+    out = out or run_dir(spark, "bill_backlog")
+    feeds = {kind: read_table(spark, path, feed, ordered=True) for kind, feed in rating.FEED_OF.items()}
+    state = load_snapshot(spark, path, (*CARRIED, "plans"))
+    # The first SIM in arrival order holds a phone that several have.
+    state["active_sims"] = read_table(spark, path, "active_sims", ordered=True)
+    schema = None
+    for month in _months(feeds):
+        accounts, state = bill_month(state, feeds, month, out)
+        schema = accounts.schema
+        write_parquet(accounts, f"{out}/accounts/month={month}")
+    for name in CARRIED:
+        write_parquet(state[name].drop(SEQ), f"{out}/state/{name}")
+    columns = "month date, sim_code string, phone string, opening_credit decimal(6,2), topped_up decimal(17,2), charged decimal(17,2), fees decimal(17,2), closing_credit decimal(6,2), archived boolean"
+    if schema is None:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{out}/accounts").select(*(c.split()[0] for c in columns.split(", ")))

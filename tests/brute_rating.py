@@ -16,23 +16,26 @@ ORDER = {"topup": 0, "message": 1, "call": 2, "data": 3}
 
 
 def rate(path: str, kinds, row_order: bool = False):
-    sims = rows(path, "active_sims")
+    return rate_tables(rows(path, "active_sims"), rows(path, "active_offers"), {k: rows(path, FEEDS[k]) for k in kinds}, row_order)
+
+
+def rate_tables(sims: list[dict], active_offers: list[dict], feeds: dict[str, list[dict]], row_order: bool = False):
     phone_sim = {}
     for s in sims:
         phone_sim.setdefault(s["phone"], s)
     credit = {p: s["credit"] for p, s in phone_sim.items()}
     sim_phone = {s["sim_code"]: p for p, s in phone_sim.items()}
     offers = {}
-    for o in rows(path, "active_offers"):
+    for o in active_offers:
         p = sim_phone.get(o["sim_code"])
         if p is not None:
             offers.setdefault(p, []).append(o)
     for p in offers:
         offers[p].sort(key=lambda o: o["plan_name"].encode())
     events = []
-    for kind in kinds:
+    for kind, feed in feeds.items():
         seen = set()
-        for i, r in enumerate(rows(path, FEEDS[kind])):
+        for i, r in enumerate(feed):
             k = tuple(r[c] for c in KEYS[kind])
             dup = None not in k and k in seen
             seen.add(k)
