@@ -4,10 +4,10 @@ A text over ``chunk`` characters is cut into overlapping chunks, one row each, t
 tasks pre-tokenise in parallel. Two neighbours are stitched at the first place in their
 overlap where both see a token boundary behind a character other than white space: from
 there on both scans agree, as the split pattern never looks back. Behind white space the
-pattern looks ahead, so a piece that ended there could split differently. Each stitched piece is then encoded by itself and the pieces'
-ids are joined in order. Where an overlap holds no such boundary (one run of letters
-or spaces longer than it), the rest of the text is encoded as one piece. Decoding joins
-the bytes of the ids.
+pattern looks ahead, so a piece that ended there could split differently. Each stitched
+piece is then encoded by itself and the pieces' ids are joined in order. Where an overlap
+holds no such boundary (one run of letters or spaces longer than it), the rest of the text
+is encoded as one piece. Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simledger.llm.texts import as_lists, map_texts, written
+from simledger.llm.texts import as_lists, map_texts, packed, unpacked, written
 
 #: Split pattern of the rank files: contractions, letters, numbers, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+#: Characters from which a text is split here and not by the tokenizer library.
+LONG = 1 << 18
 
 _IDS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
@@ -45,10 +47,15 @@ def default_ranks() -> str:
 def _encode_column(df: DataFrame, ranks, text: str) -> DataFrame:
     def start():
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        split = regex.compile(PATTERN)
 
-        def compute(texts, rows):
-            return [[encoding.encode_ordinary(t.decode()) for t in texts]]
-        return compute
+        def encode_text(text: str) -> list[int]:
+            # The library's own scan runs out of stack in very long runs of white space.
+            if len(text) > LONG:
+                return [i for m in split.finditer(text) for i in encoding._encode_single_piece(m[0])]
+            return encoding.encode_ordinary(text)
+
+        return lambda texts, rows: [[encode_text(t.decode()) for t in texts]]
 
     return map_texts(df, text, _IDS, start)
 
@@ -100,13 +107,15 @@ def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text", c
     to each of their rows. An existing column ``ids`` is replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
+    columns = [c for c in docs.columns if c != "ids"]
+    rows = packed(docs.select(columns), text)
     long = F.coalesce(F.length(text), F.lit(0)) > chunk
-    short = _encode_column(docs.where(~long), ranks, text)
-    keyed = docs.where(long).withColumn("text_key", F.sha2(text, 256))
+    short = _encode_column(rows.where(~long), ranks, text)
+    keyed = rows.where(long).withColumn("text_key", F.sha2(text, 256))
     pieces = _encode_column(_stitched(keyed, text, chunk, overlap), ranks, "piece")
     whole = (pieces.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
              .select("text_key", F.flatten(F.col("parts.ids")).alias("ids")))
-    return short.unionByName(keyed.drop("ids").join(whole, "text_key").select(*short.columns))
+    return unpacked(short.unionByName(keyed.join(whole, "text_key").select(*short.columns)), [*columns, "ids"])
 
 
 def decode(df: DataFrame, ranks_path: str | None = None, ids: str = "ids") -> DataFrame:

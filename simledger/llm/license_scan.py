@@ -95,6 +95,22 @@ def matches_between(text: bytes, start: int, stop: int, pattern: regex.Pattern,
         start = m.end()
 
 
+def matches_in_region(text: bytes, start: int, stop: int, notice: Notice, pattern: regex.Pattern):
+    """Every match in a region of any length, searched in windows of a few matches' length.
+
+    A match that ends near its window's end is left to the next window, which holds it whole.
+    """
+    longest = len(notice.text) + notice.max_edits + 2
+    while start < stop:
+        edge = min(start + 16 * longest, stop)
+        for a, b, edits in matches_between(text, start, edge, pattern, notice.max_edits):
+            if edge < stop and b > edge - longest:
+                break
+            yield a, b, edits
+            start = b
+        start = stop if edge == stop else max(start, edge - 2 * longest)
+
+
 def fuzzy_matches(text: bytes, notice: Notice, seeds, pattern) -> list[tuple[int, int, int]]:
     """(start, end, edits) of the notice's matches with at most its number of edits.
 
@@ -107,7 +123,7 @@ def fuzzy_matches(text: bytes, notice: Notice, seeds, pattern) -> list[tuple[int
             regions[-1][1] = max(b, regions[-1][1])
         else:
             regions.append([max(a, 0), b])
-    return [m for a, b in regions for m in matches_between(text, a, min(b, len(text)), pattern, notice.max_edits)]
+    return [m for a, b in regions for m in matches_in_region(text, a, min(b, len(text)), notice, pattern)]
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=NOTICES, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from simledger.session import run_dir
+from simledger.sources.tables import stored
 
 #: Text bytes that a task handles at once.
 PIECE_BYTES = 2 << 20
@@ -99,10 +99,5 @@ def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor makes later steps read the files again.
-    """
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
+    return stored(df, job)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -31,8 +32,8 @@ MAGIC = 0x31534449  # "IDS1"
 SAMPLE = 256
 #: Ids in one file, about; a file is read by one task.
 FILE_TEXT_BYTES = 32 << 20
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Words whose ids a process remembers, and the bytes of those that it never forgets for longer ones.
+KNOWN_WORDS, SHORT_WORD = 600_000, 8
 #: Documents that a reading task returns at once.
 ROWS = 500
 
@@ -97,8 +98,9 @@ class TokenFile:
         return self.ids[self.end(i - 1) if i else 0:self.end(i)]
 
 
+@lru_cache(maxsize=1)
 def _word_encoder(tokenizer_json: str):
-    """A function from a text to its ids, which remembers the ids of words.
+    """A function from a text to its ids, which remembers the ids of words for later tasks of its process too.
 
     The tokenizer drops white space and no token spans it, so a text's ids are its
     words' ids in a row. Words not met before are encoded in one call.
@@ -111,7 +113,11 @@ def _word_encoder(tokenizer_json: str):
 
     def encode(texts: list[bytes], kind: str) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
+            # Most frequent words are short.
+            kept = {w: ids for w, ids in known.items() if len(w) <= SHORT_WORD}
             known.clear()
+            if len(kept) < KNOWN_WORDS // 2:
+                known.update(kept)
         words = [t.split() for t in texts]
         new = list({w for row in words for w in row}.difference(known))
         for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):

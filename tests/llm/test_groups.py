@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -133,3 +134,20 @@ def test_toxicity_on_held_out_labels(spark, folder, none):
     assert hit > 0.85 * sum(r.toxic for r in scored) and hit > 0.85 * sum(r.predicted for r in scored)
     nothing = toxicity.learn_toxicity(none, labels.limit(0))
     assert toxicity.score_toxicity(none, nothing).count() == 0
+
+
+def test_patterned_texts_without_a_common_passage_stay(spark):
+    """Made-up texts that one sample covers whole and whose rolling hashes are equal, though no 50 bytes are."""
+    rng = np.random.default_rng(3)
+    grams = rng.integers(97, 123, 20 << 18, dtype=np.uint8)
+    hashes = repeats.Hashes(grams).every(repeats.GRAM)
+    at = int(hashes.argmin())
+    least = grams[at:at + 20].tobytes()
+    fill = [rng.integers(65, 91, 10, dtype=np.uint8).tobytes() for _ in range(1024)]
+    signs = [i.bit_count() % 2 for i in range(1024)]
+    one, other = (b"".join(least + f + b"xy"[s ^ flip:][:1] for f, s in zip(fill, signs)) for flip in (0, 1))
+    assert not {one[i:i + 50] for i in range(len(one) - 49)} & {other[i:i + 50] for i in range(len(other) - 49)}
+    runs = repeats.find_runs([one, other])
+    assert runs.shape[1] == 2 and runs[3, 0] == runs[3, 1]
+    got = repeats.cut_repeats(spark.createDataFrame([(1, one.decode()), (2, other.decode())], "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]

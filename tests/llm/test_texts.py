@@ -173,3 +173,24 @@ def test_bounds_of_a_token_file():
 def test_digests_are_of_the_whole_text(docs, texts):
     got = byte_bpe.digest_tokens(byte_bpe.encode(docs)).select("doc_id", "decoded_sha256").collect()
     assert as_bag(got) == as_bag((i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in texts)
+
+
+def test_byte_bpe_of_very_long_white_space(spark):
+    text = "a" + " " * 3_000_000 + "b" + "\n" * 70_000
+    coded = byte_bpe.encode(spark.createDataFrame([(1, text, 5)], "doc_id long, text string, text_key long"))
+    row = coded.first()
+    assert row.text_key == 5 and coded.columns == ["doc_id", "text", "text_key", "ids"]
+    assert bytes(byte_bpe.decode(coded).first().decoded) == text.encode()
+    whole = tiktoken.Encoding("whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(byte_bpe.default_ranks()), special_tokens={})
+    shorter = "a" + " " * 300_000 + "b"
+    assert byte_bpe.encode(spark.createDataFrame([(1, shorter)], "doc_id long, text string")).first().ids == whole.encode_ordinary(shorter)
+
+
+def test_misspelt_notices_one_after_another():
+    """Made-up text that repeats a misspelt notice for a megabyte."""
+    notice = license_scan.Notice(b"mozilla public license", "mpl-2", 2)
+    one = b"mozilla publik license "
+    text = one * (1_000_000 // len(one))
+    found = license_scan.fuzzy_matches(text, notice, notice.seeds, notice.pattern)
+    assert len(found) == text.count(one)
+    assert all(e == 1 and a % len(one) == 0 and b - a == len(one) - 1 for a, b, e in found)
