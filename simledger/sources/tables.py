@@ -18,6 +18,8 @@ from simledger.catalog import SNAPSHOT_TABLES, TABLES
 from simledger.session import run_dir
 
 SEQ = "_seq"
+#: Spark's setting to remove a query's shuffle files when it has ended.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows per file never reach 2**40, so (file rank, row index) packs into one long.
 _FILE_SHIFT = 1 << 40
 # Above this many files the file ranking is joined rather than broadcast.
@@ -94,11 +96,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
-    A lost executor then makes later steps read the files again, and not the work before them.
+    A lost executor then makes later steps read the files again, and not the work before them. The
+    shuffle files of the work are removed at once, as nothing reads them again.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
