@@ -62,6 +62,15 @@ def conflicts(n_start, n_end, o_start, o_end, strict: bool = False) -> Column:
     return both_open | n_open | o_open | closed
 
 
+def conflicting(n_start, n_end, o_start, o_end, strict: bool = False) -> bool:
+    """``conflicts`` for dates in a fold; None is an open end."""
+    if strict:
+        return (n_end is None or o_start < n_end) and (o_end is None or n_start < o_end)
+    if n_end is None or o_end is None:
+        return n_end is o_end or (o_end > n_start if n_end is None else o_start < n_start)
+    return o_start < n_start < o_end or o_start < n_end < o_end or (n_start < o_start and n_end > o_end)
+
+
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The label of the first check whose condition holds, else null."""
     expr = None

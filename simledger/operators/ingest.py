@@ -19,8 +19,9 @@ from pyspark.sql.window import Window
 
 from simledger.catalog import (AS_OF, CALL_STATUSES, CUSTOMER_MIN_AGE, DAY_MICROS, EMPLOYEE_MIN_AGE,
                                MESSAGE_STATUSES, DEGREE_LEVELS, ROLES, SNAPSHOT_TABLES, TABLES, USAGE_FEEDS)
-from simledger.functions.columns import first_reason, too_long, younger_than
+from simledger.functions.columns import conflicting, first_reason, too_long, younger_than
 from simledger.functions.first_come import accept_first_come, earliest_per_key
+from simledger.functions.fold import ordered_fold
 from simledger.sources.tables import SEQ, read_table, table_path, write_parquet
 from simledger.session import run_dir
 
@@ -137,52 +138,43 @@ def _contract_rules() -> Column:
 
 def _contract_step():
     """Fold per employee: 'duplicate' if an admitted contract has the same start,
-    'overlap' if it conflicts with one, else admitted."""
-    state = {"key": None, "kept": [], "starts": set()}
-
-    def conflict(ns, ne, os_, oe) -> bool:
-        if ne is None and oe is None:
-            return True
-        if ne is None:
-            return oe > ns
-        if oe is None:
-            return os_ < ns
-        return (os_ < ns < oe) or (os_ < ne < oe) or (ns < os_ and ne > oe)
+    'overlap' if it conflicts with one, else admitted. Stored contracts are admitted already."""
+    state = {"key": None, "kept": []}
 
     def step(pdf: pd.DataFrame) -> pd.DataFrame:
         reasons = []
-        for key, s, e, pre in zip(pdf["tax_code"], pdf["start_date"], pdf["end_date"], pdf["_pre"]):
+        for key, start, end, pre, held in zip(pdf["tax_code"], pdf["start_date"], pdf["end_date"], pdf["_pre"], pdf["_stored"]):
             if key != state["key"]:
-                state.update(key=key, kept=[], starts=set())
-            if pre is not None:
-                reasons.append(pre)
-                continue
-            e = None if e is None or pd.isna(e) else e
-            if s in state["starts"]:
-                reasons.append("duplicate")
-            elif any(conflict(s, e, os_, oe) for os_, oe in state["kept"]):
-                reasons.append("overlap")
-            else:
-                state["kept"].append((s, e))
-                state["starts"].add(s)
-                reasons.append(None)
-        res = pdf.drop(columns=["_pre"])
-        res["reason"] = reasons
-        return res
+                state.update(key=key, kept=[])
+            end = None if pd.isna(end) else end
+            if not held and pre is None:
+                if any(start == old for old, _ in state["kept"]):
+                    pre = "duplicate"
+                elif any(conflicting(start, end, *old) for old in state["kept"]):
+                    pre = "overlap"
+            if held or pre is None:
+                state["kept"].append((start, end))
+            reasons.append(pre)
+        return pdf.assign(reason=reasons)[~pdf["_stored"].astype(bool)].drop(columns=["_pre", "_stored"])
 
     return step
 
 
-def ingest_contracts(contracts: DataFrame, employees: DataFrame) -> DataFrame:
+def ingest_contracts(contracts: DataFrame, employees: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Contracts in arrival order: value rules, then duplicates and overlaps against
-    the employee's earlier admitted contracts (a per-employee ordered fold)."""
-    from simledger.functions.fold import ordered_fold
+    the employee's ``stored`` and earlier admitted contracts (a per-employee ordered fold).
 
+    Stored contracts hold whatever rule they may break by now, and in any order.
+    """
     df = _has_parent(contracts, "tax_code", employees, "tax_code", "_employee")
-    staged = df.withColumn("_pre", _contract_rules()).drop("_employee")
-    schema = T.StructType([f for f in staged.schema.fields if f.name != "_pre"]
+    staged = df.withColumn("_pre", _contract_rules()).withColumn("_stored", F.lit(False)).drop("_employee")
+    schema = T.StructType([f for f in staged.schema.fields if f.name not in ("_pre", "_stored")]
                           + [T.StructField("reason", T.StringType())])
-    return ordered_fold(staged, ["tax_code"], [SEQ], _contract_step, schema)
+    if stored is not None:
+        held = stored.where("start_date is not null").join(contracts.select("tax_code"), "tax_code", "left_semi")
+        staged = held.select("tax_code", "start_date", "end_date", F.lit(True).alias("_stored")).unionByName(staged, allowMissingColumns=True)
+    return ordered_fold(staged.withColumn("_new", ~F.col("_stored")), ["tax_code"], ["_new", SEQ], _contract_step,
+                        T.StructType([*schema.fields, T.StructField("_new", T.BooleanType())])).select(*schema.names)
 
 
 # ---------------------------------------------------------------- SIMs and offers
@@ -512,6 +504,9 @@ def validate_rows(store: dict[str, DataFrame], table: str, rows: DataFrame, as_o
     stored = store.get(table)
     if stored is None:
         return _rules_of(table, batch, store, as_of)
+    if table == "contracts":
+        employees = store["employees"] if "employees" in store else batch.sparkSession.createDataFrame([], TABLES["employees"].schema)
+        return ingest_contracts(batch, employees, stored)
     taken = batch.withColumn("_taken", F.lit(False))
     for i, key in enumerate(UNIQUE_KEYS.get(table, [list(TABLES[table].key)])):
         held = stored.select(*key).distinct().withColumn(f"_held{i}", F.lit(True))
@@ -519,11 +514,7 @@ def validate_rows(store: dict[str, DataFrame], table: str, rows: DataFrame, as_o
                  .drop(f"_held{i}"))
     taken = taken.checkpoint()
     fresh = taken.filter(~F.col("_taken"))
-    if table == "contracts":
-        first = fresh.agg(F.coalesce(F.min(SEQ), F.lit(0)) - 1).first()[0]
-        prior = stored.select(*TABLES[table].names, F.lit(first).cast("long").alias(SEQ), F.lit(True).alias("_taken"))
-        fresh = prior.unionByName(fresh)
-    free = _rules_of(table, fresh, store, as_of).filter(~F.col("_taken")).drop("_taken")
+    free = _rules_of(table, fresh, store, as_of).drop("_taken")
     refused = _rules_of(table, taken.filter("_taken"), store, as_of).drop("_taken").withColumn("reason", F.coalesce("reason", F.lit("duplicate")))
     return free.unionByName(refused)
 

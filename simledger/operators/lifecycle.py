@@ -124,19 +124,6 @@ def expire_sims(db: dict[str, DataFrame], as_of: dt.date = AS_OF) -> Moved:
     return archive_sims(db, db["active_sims"].filter(F.col("expires_on") <= F.lit(as_of)), as_of)
 
 
-def find_blocked_changes(db: dict[str, DataFrame], keys: DataFrame,
-                         tables=("employees", "active_sims", "inactive_sims")) -> DataFrame:
-    """For persons about to be deleted (``keys.tax_code``), the tables whose rows
-    still reference them, with the number of referencing rows."""
-    k = keys.select("tax_code").distinct()
-    refs = None
-    for t in tables:
-        part = db[t].select("tax_code", F.lit(t).alias("table_name"))
-        refs = part if refs is None else refs.unionByName(part)
-    return (refs.join(k, "tax_code", "left_semi")
-            .groupBy("tax_code", "table_name").agg(F.count(F.lit(1)).alias("child_rows")))
-
-
 #: (parent table, column, child tables, on delete, on key change); child columns bear the parent column's name.
 REFERENCES = (
     ("persons", "tax_code", ("employees",), "blocked", "cascades"),
@@ -149,6 +136,45 @@ REFERENCES = (
 )
 
 
+#: References to the shops' tables.
+SHOP_REFERENCES = (
+    ("sites", "site_code", ("contracts", "store_stock"), "blocked", "blocked"),
+    ("phone_models", "model_name", ("store_stock",), "blocked", "blocked"),
+)
+
+
+def find_blocked_changes(db: dict[str, DataFrame], parent: str, keys: DataFrame, action: str = "delete") -> DataFrame:
+    """The tables of ``db`` whose rows forbid deleting or re-keying rows of ``parent``, with the number of those rows.
+
+    ``keys`` has one column, named as the parent's, with the keys concerned; ``action`` is 'delete'
+    or 'key_change'. Where a reference cascades, the rows it would take along are guarded in turn:
+    a person's new tax code also reaches the employee, whose contracts forbid it.
+    """
+    if action not in ("delete", "key_change"):
+        raise ValueError(f"action must be 'delete' or 'key_change', not {action!r}")
+    references, (column,), found = (*REFERENCES, *SHOP_REFERENCES), keys.columns, []
+
+    def guard(table: str, rows: DataFrame) -> None:
+        """Collect what refers to ``rows`` of ``table``: their ``_key`` and the columns that others may refer to."""
+        for owner, on, children, on_delete, on_key_change in references:
+            if owner == table and on in rows.columns:
+                values = rows.select("_key", on).distinct()
+                for child in (c for c in children if c in db):
+                    held = db[child].join(values, on)
+                    if (on_delete if action == "delete" else on_key_change) == "blocked":
+                        found.append(held.groupBy("_key").agg(F.count("*").alias("child_rows")).select(F.col("_key").alias(column), F.lit(child).alias("table_name"), "child_rows"))
+                    else:
+                        reached = {r[1] for r in references if r[0] == child} & ({on} if action == "key_change" else set(held.columns))
+                        guard(child, held.select("_key", *sorted(reached)))
+
+    own = {r[1] for r in references if r[0] == parent} & ({column} if action == "key_change" else set(db[parent].columns))
+    guard(parent, db[parent].join(keys.distinct(), column, "left_semi").select(F.col(column).alias("_key"), *sorted(own)))
+    if not found:
+        return keys.limit(0).select(column, F.lit("").alias("table_name"), F.lit(0).cast("long").alias("child_rows"))
+    # One key may reach a table on several ways.
+    return reduce(DataFrame.unionByName, found).groupBy(column, "table_name").agg(F.sum("child_rows").alias("child_rows"))
+
+
 def parent_change_impact(db: dict[str, DataFrame]) -> DataFrame:
     """For every parent value that other rows refer to: who refers, how often, and what a
     delete or key change would meet. Children are counted before they meet their parents."""
@@ -294,7 +320,7 @@ def run_find_blocked_changes(spark: SparkSession, path: str, as_of: dt.date = AS
 
     db = load_snapshot(spark, path, ("persons", "employees", "active_sims", "inactive_sims"))
     keys = db["persons"].filter(younger_than("birth_date", as_of, CUSTOMER_MIN_AGE)).select("tax_code")
-    return find_blocked_changes(db, keys)
+    return find_blocked_changes(db, "persons", keys)
 
 
 def run_rekey_persons(spark: SparkSession, path: str, mapping: DataFrame, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simledger.catalog import (AS_OF, CUSTOMER_MIN_AGE, DAY_MICROS, EMPLOYEE_MIN_AGE, SNAPSHOT_TABLES, TABLES)
-from simledger.functions.columns import conflicts, days_lived, row_key, younger_than
+from simledger.functions.columns import conflicting, conflicts, days_lived, row_key, younger_than
 from simledger.functions.fold import ordered_fold
 from simledger.sources.tables import SEQ, load_snapshot, read_table, write_parquet
 from simledger.session import run_dir
@@ -239,17 +239,6 @@ WHERE (n.end_date IS NULL AND o.end_date IS NULL)
 
 def _admit_step(strict: bool):
     """Fold step: admit each contract unless it conflicts with an admitted one of its employee."""
-    def conflict(ns, ne, os_, oe) -> bool:
-        if strict:
-            return (ne is None or os_ < ne) and (oe is None or ns < oe)
-        if ne is None and oe is None:
-            return True
-        if ne is None:
-            return oe > ns
-        if oe is None:
-            return os_ < ns
-        return (os_ < ns < oe) or (os_ < ne < oe) or (ns < os_ and ne > oe)
-
     state = {"key": None, "kept": []}
 
     def step(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -258,7 +247,7 @@ def _admit_step(strict: bool):
             if key != state["key"]:
                 state["key"], state["kept"] = key, []
             e = None if e is None or pd.isna(e) else e
-            if blocked or any(conflict(s, e, os_, oe) for os_, oe in state["kept"]):
+            if blocked or any(conflicting(s, e, *old, strict) for old in state["kept"]):
                 out.append(False)
             else:
                 state["kept"].append((s, e))

@@ -88,3 +88,19 @@ def test_payers_and_staffing(spark):
                                       "start_date date, end_date date, tax_code string, role string, salary int, site_code string")
     assert sorted(map(tuple, reports.site_staffing(contracts).collect())) == [
         ("S", d(2024, 2, 1), 1, 900, 1), *(("S", m, 1, 1000, 0) for m in (d(2024, 12, 1), d(2025, 1, 1), d(2025, 2, 1)))]
+
+
+def test_stored_contracts_hold_in_any_order(spark):
+    """A stored contract may break a rule by now, and its place in the table means nothing."""
+    d = dt.date
+    schema = TABLES["contracts"].schema
+    employees = spark.createDataFrame([(i, e) for i, e in enumerate("ABC")], TABLES["employees"].schema)
+    stored = [(d(2024, 1, 1), "A", "clerk", 700, None, "S"), (d(2023, 1, 1), "B", "clerk", 900, d(2023, 6, 1), "S"), (d(2022, 1, 1), "B", "clerk", 900, d(2023, 1, 1), "S")]
+    new = [(d(2024, 5, 1), "A", "clerk", 900, None, "S"), (d(2022, 6, 1), "B", "clerk", 900, d(2022, 7, 1), "S"), (d(2023, 1, 1), "B", "clerk", 900, d(2023, 2, 1), "S"),
+           (d(2024, 1, 1), "C", "clerk", 900, None, "S"), (d(2024, 1, 1), "C", "clerk", 900, None, "S"), (d(2024, 1, 1), "D", "clerk", 900, None, "S")]
+    rows = spark.createDataFrame([(*r, i) for i, r in enumerate(new)], schema.add("_seq", "long"))
+    for order in (1, -1):
+        store = {"employees": employees, "contracts": spark.createDataFrame(stored[::order], TABLES["contracts"].schema)}
+        table, rejects = append_validated(store, "contracts", rows)
+        assert table.count() == 4
+        assert sorted((r._seq, r.reason) for r in rejects.collect()) == [(0, "overlap"), (1, "overlap"), (2, "duplicate"), (4, "duplicate"), (5, "no_employee")]

@@ -179,3 +179,23 @@ def test_nightly_laws(spark, data_dir, scale):
 def test_period_close_runs(spark, sf0001):
     rows = {(r.step, r.table_name): r.rows for r in M.run_period_close(spark, sf0001).collect()}
     assert rows[("state", "active_sims")] > 0 and rows[("rated", "call")] > 0
+
+
+def test_guards_follow_cascades(spark):
+    frame = lambda names, *rows: spark.createDataFrame(list(rows), names)
+    db = {"persons": frame("tax_code string", ("A",), ("B",), ("B",), ("C",)), "employees": frame("tax_code string", ("A",), ("C",)),
+          "contracts": frame("tax_code string, site_code string", ("A", "S"), ("A", "S")), "active_sims": frame("sim_code string, phone string, tax_code string", ("1", "31", "B")),
+          "active_offers": frame("sim_code string, plan_name string", ("1", "P")), "calls": frame("phone string", ("31",)), "sites": frame("site_code string", ("S",), ("T",)),
+          "plans": frame("plan_name string", ("P",), ("Q",))}
+
+    def blocked(parent, column, action):
+        return bag(L.find_blocked_changes(db, parent, db[parent].select(column), action).collect())
+    assert blocked("persons", "tax_code", "delete") == bag([("A", "employees", 1), ("C", "employees", 1), ("B", "active_sims", 1)])
+    assert blocked("persons", "tax_code", "key_change") == bag([("A", "contracts", 2), ("B", "active_sims", 1)])
+    assert blocked("active_sims", "sim_code", "delete") == bag([])
+    assert blocked("active_sims", "sim_code", "key_change") == bag([("1", "active_offers", 1)])
+    assert blocked("active_sims", "phone", "key_change") == bag([("31", "calls", 1)])
+    assert blocked("plans", "plan_name", "delete") == bag([("P", "active_offers", 1)])
+    assert blocked("sites", "site_code", "delete") == bag([("S", "contracts", 2)])
+    with pytest.raises(ValueError):
+        L.find_blocked_changes(db, "plans", db["plans"], "drop")
