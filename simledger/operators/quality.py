@@ -316,12 +316,6 @@ def audit_snapshot(db: dict[str, DataFrame], violations: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- jobs over a snapshot folder
 
-def _single(check):
-    def job(spark: SparkSession, path: str, table: str) -> DataFrame:
-        return check(read_table(spark, path, table, ordered=True), table)
-    return job
-
-
 def _over_all(check, tables=SNAPSHOT_TABLES):
     def job(spark: SparkSession, path: str) -> DataFrame:
         out = None

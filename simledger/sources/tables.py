@@ -22,8 +22,6 @@ SEQ = "_seq"
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows per file never reach 2**40, so (file rank, row index) packs into one long.
 _FILE_SHIFT = 1 << 40
-# Above this many files the file ranking is joined rather than broadcast.
-_BROADCAST_FILES = 100_000
 
 
 def table_path(path: str, name: str) -> str:
@@ -54,8 +52,6 @@ def with_file_order(df: DataFrame) -> DataFrame:
         return meta.withColumn(SEQ, F.col("_row")).drop("_row", "_file")
     spark = df.sparkSession
     ranks = spark.createDataFrame([(_normalise(f), i) for i, f in enumerate(files)], "_fkey string, _frank long")
-    if len(files) <= _BROADCAST_FILES:
-        ranks = F.broadcast(ranks)
     out = (meta.withColumn("_fkey", F.regexp_replace("_file", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", ""))
            .join(ranks, "_fkey")
            .withColumn(SEQ, F.col("_frank") * F.lit(_FILE_SHIFT) + F.col("_row")))

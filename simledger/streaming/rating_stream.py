@@ -1,9 +1,10 @@
 """Continuous rating of usage feeds with Structured Streaming.
 
-Events are grouped by phone with ``applyInPandasWithState``: the group state holds
-the phone's credit, its offers' allowances and the event keys already seen, so a
-phone's balance carries over between micro-batches and across restarts (the state
-lives in the query's checkpoint). The opening state comes from a stream-static
+Events are grouped by phone with ``transformWithStateInPandas``. The phone's credit and its
+offers' allowances are one state value, and each event key already seen is an entry of a
+map, so a micro-batch reads and writes only the entries of its own events, however long a
+phone's history is. The state lives in the query's checkpoint, so balances carry over
+between micro-batches and across restarts. The opening state comes from a stream-static
 join with the SIM and offer snapshots and is read only on a phone's first event.
 Events are rated in arrival order; there is no watermark, since a late event is
 rated against the state at the time it arrives. The charging rules are the same
@@ -19,12 +20,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from simledger.catalog import CALL_STATUSES, DAY_MICROS, MESSAGE_STATUSES, MINUTE_MICROS, TABLES
 from simledger.functions.columns import from_cents, to_cents
@@ -32,7 +34,12 @@ from simledger.operators.rating import FEED_KEYS, FEED_OF, KIND_RANK, PhoneLedge
 from simledger.sources.tables import read_stream, read_table, table_path
 from simledger.session import run_dir
 
-STATE_SCHEMA = "credit long, offers string, seen string, version long, known boolean"
+BALANCE_SCHEMA = "credit long, offers string, version long, known boolean"
+#: Ending of the columns that are the library's own while rows pass through the state.
+INNER = "__own"
+#: Spark's state store with one entry per map key, and the setting that chooses it.
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUT_SCHEMA = T.StructType([
     T.StructField("rec", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("phone", T.StringType()),
     T.StructField("event_date", T.DateType()), T.StructField("time_us", T.LongType()),
@@ -47,9 +54,9 @@ OUT_SCHEMA = T.StructType([
 _PASS = ["kind", "phone", "event_date", "time_us", "iban", "peer_phone", "status", "amount", "data_used"]
 
 
-def _feed_stream(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, path: str, feed: str, max_files: int) -> DataFrame:
     kind = {v: k for k, v in FEED_OF.items()}[feed]
-    df = read_stream(spark, table_path(path, feed), TABLES[feed].schema)
+    df = read_stream(spark, table_path(path, feed), TABLES[feed].schema, max_files)
     fields = {"iban": "string", "peer_phone": "string", "status": "string", "amount": "smallint",
               "duration_us": "bigint", "data_used": "smallint", "cost": "decimal(6,2)"}
     cols = [F.lit(kind).alias("kind"), "phone", "event_date", "time_us"]
@@ -92,18 +99,34 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
 
 
-def _rate_phone(key, pdfs: Iterator[pd.DataFrame], state: GroupState, event_order: bool):
-    (phone,) = key
-    pdf = pd.concat(list(pdfs), ignore_index=True)
+class PhoneRater(StatefulProcessor):
+    """Rates each phone's events against the state that its earlier ones left."""
+
+    def __init__(self, event_order: bool):
+        self.event_order = event_order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.balance = handle.getValueState("balance", BALANCE_SCHEMA)
+        self.seen = handle.getMapState("seen", "event string", "held boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        yield _rate_phone(key[0], rows, self.balance, self.seen, self.event_order)
+
+    def close(self) -> None:
+        pass
+
+
+def _rate_phone(phone: str, pdfs: Iterator[pd.DataFrame], balance, held, event_order: bool) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True).rename(columns=lambda c: "_" + c.removesuffix(INNER) if c.endswith(INNER) else c)
     if event_order:
         pdf["_k"] = pdf["kind"].map(KIND_RANK)
         pdf = pdf.sort_values(["event_date", "time_us", "_k", "_file", "_row"], kind="stable")
     else:
         pdf = pdf.sort_values(["_file", "_row"], kind="stable")
-    if state.exists:
-        credit, offers_js, seen_js, version, known = state.get
+    fresh = not balance.exists()
+    if not fresh:
+        credit, offers_js, version, known = balance.get()
         ledger = PhoneLedger(credit, json.loads(offers_js)) if known else None
-        seen = set(json.loads(seen_js))
     else:
         first = pdf.iloc[0]
         known = bool(_none(first["_known"]))
@@ -112,8 +135,9 @@ def _rate_phone(key, pdfs: Iterator[pd.DataFrame], state: GroupState, event_orde
             offers = [[o["plan_name"], o.get("sim_code"), o.get("minutes_left"), o.get("messages_left"), o.get("data_left")]
                       for o in json.loads(_none(first["_offers"]) or "[]")]
             ledger = PhoneLedger(int(first["_credit_c"]), offers)
-        seen, version = set(), 0
+        version = 0
     version += 1
+    seen = set()
     out = {c: [] for c in OUT_SCHEMA.names}
     names = sorted(set(_PASS) | {"duration_us", "cost", "_file", "_row"} | {c for k in FEED_KEYS.values() for c in k})
     cols = {c: [_none(v) for v in pdf[c].tolist()] for c in names}
@@ -123,7 +147,7 @@ def _rate_phone(key, pdfs: Iterator[pd.DataFrame], state: GroupState, event_orde
         res = None
         if None not in parts:
             k = json.dumps([kind] + [str(p) for p in parts])
-            if k in seen:
+            if k in seen or not fresh and held.containsKey((k,)):
                 res = ("duplicate", None, None, None, None)
             else:
                 seen.add(k)
@@ -156,34 +180,37 @@ def _rate_phone(key, pdfs: Iterator[pd.DataFrame], state: GroupState, event_orde
             out[c].append(None)
         out["rec"][-1], out["phone"][-1], out["credit_after_c"][-1] = "balance", phone, ledger.credit
         out["version"][-1], out["offers"][-1] = version, offers_js
-    state.update((ledger.credit if ledger else 0, offers_js, json.dumps(sorted(seen)), version, known))
+    balance.update((ledger.credit if ledger else 0, offers_js, version, known))
+    for k in seen:
+        held.updateValue((k,), (True,))
     frame = pd.DataFrame(out)
     for c in ("time_us", "cost_c", "credit_after_c", "left_after", "version", "_row", "amount", "data_used"):
         frame[c] = pd.array([_none(v) for v in frame[c].tolist()], dtype="Int64")
-    yield frame
+    return frame
 
 
 def rate_stream(spark: SparkSession, path: str, feeds: list[str], active_sims: DataFrame, active_offers: DataFrame,
-                out: str, event_order: bool = False, available_now: bool = True):
+                out: str, event_order: bool = False, available_now: bool = True, max_files: int = 1):
     """Start the rating stream over ``feeds`` under folder ``path``; returns the query.
 
-    The sink is ``out/events`` and the checkpoint ``out/checkpoint``.
+    The sink is ``out/events`` and the checkpoint ``out/checkpoint``. A micro-batch takes up to
+    ``max_files`` new files of each feed.
     """
-    stream = None
-    for f in feeds:
-        s = _feed_stream(spark, path, f)
-        stream = s if stream is None else stream.unionByName(s)
+    stream = reduce(DataFrame.unionByName, [_feed_stream(spark, path, f, max_files) for f in feeds])
     joined = stream.join(_opening(active_sims, active_offers), "phone", "left")
-
-    def fn(key, pdfs, state):
-        return _rate_phone(key, pdfs, state, event_order)
-
-    rated = joined.groupBy("phone").applyInPandasWithState(
-        fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # Spark hands rows on as named tuples, whose fields can't start with an underscore.
+    joined = joined.toDF(*(c.removeprefix("_") + INNER * c.startswith("_") for c in joined.columns))
+    rated = joined.groupBy("phone").transformWithStateInPandas(PhoneRater(event_order), OUT_SCHEMA, "append", "none")
     writer = (rated.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/events"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query keeps the settings that it was started with.
+    before = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STORE_SETTING, before)
 
 
 def closing_balances(spark: SparkSession, out: str) -> DataFrame:
