@@ -3,19 +3,21 @@
 With one key the first row per key is ``min(_seq)`` (a partial aggregate) joined
 back. With two unique keys (a SIM's code and its phone, an employee's id and tax
 code) a row is accepted only if no earlier *accepted* row shares either key, which
-is the greedy sequential rule. It is computed in rounds: a row that is the earliest
-undecided row for both of its keys is accepted, and undecided rows sharing a key
-with a newly accepted row are rejected. Each round accepts at least the globally
-earliest undecided row; on real data chains of shared keys are short, so a few
-rounds settle everything. Each round's state is checkpointed to cut lineage.
+is the greedy sequential rule. Nearly all rows are settled at once: those that are the
+earliest of both their keys are accepted, and those that share a key with one of them
+are not. What is left are chains of rows that share keys in turn; each connected group
+of them is settled in one ordered pass, and the groups in parallel.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simledger.sources.tables import SEQ
+from simledger.functions.fold import ordered_fold
+from simledger.functions.groups import smallest_reachable
+from simledger.sources.tables import SEQ, stored
 
 
 def _not_null(cols) -> F.Column:
@@ -51,26 +53,46 @@ def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]])
                 .drop("_min_seq", "_eligible"))
 
     key_cols = sorted({c for k in keys for c in k})
-    undecided = staged.filter("_eligible").select(SEQ, *key_cols)
-    accepted = None
-    while True:  # every round settles the earliest undecided row at least
-        undecided = undecided.checkpoint()
-        if undecided.isEmpty():
-            break
-        winners = undecided
-        for i, k in enumerate(keys):
-            m = undecided.groupBy(*k).agg(F.min(SEQ).alias(f"_m{i}"))
-            winners = winners.join(m, k).filter(F.col(SEQ) == F.col(f"_m{i}")).drop(f"_m{i}")
-        winners = winners.select(SEQ, *key_cols).checkpoint()
-        accepted = winners.select(SEQ) if accepted is None else accepted.unionByName(winners.select(SEQ))
-        # Rows sharing a key with a winner come after it, and are now settled as rejected.
-        rest = undecided.join(winners.select(SEQ), SEQ, "left_anti")
-        for k in keys:
-            rest = rest.join(winners.select(*k), k, "left_anti")
-        undecided = rest
-    if accepted is None:
-        return staged.withColumn("_accepted", F.lit(False)).drop("_eligible")
-    flags = accepted.withColumn("_acc", F.lit(True))
-    return (staged.join(flags, SEQ, "left")
+    rows = stored(staged.filter("_eligible").select(SEQ, *key_cols), "keyed-rows")
+    firsts = rows
+    for i, k in enumerate(keys):
+        firsts = firsts.join(rows.groupBy(*k).agg(F.min(SEQ).alias(f"_m{i}")), k).filter(F.col(SEQ) == F.col(f"_m{i}")).drop(f"_m{i}")
+    firsts = stored(firsts.select(SEQ, *key_cols), "first-rows")
+    rest = rows.join(firsts.select(SEQ), SEQ, "left_anti")
+    for k in keys:
+        rest = rest.join(firsts.select(*k), k, "left_anti")
+    rest = stored(rest, "chained-rows")
+    accepted = firsts.select(SEQ)
+    if not rest.isEmpty():
+        accepted = accepted.unionByName(stored(_settle_chains(rest, keys), "settled-rows"))
+    return (staged.join(accepted.withColumn("_acc", F.lit(True)), SEQ, "left")
             .withColumn("_accepted", F.coalesce(F.col("_acc"), F.lit(False)))
             .drop("_acc", "_eligible"))
+
+
+def _settle_chains(rows: DataFrame, keys: list[list[str]]) -> DataFrame:
+    """The ``_seq`` of accepted rows: each group of rows connected by keys goes through one ordered fold."""
+    links = None
+    for k in keys:
+        part = rows.join(rows.groupBy(*k).agg(F.min(SEQ).alias("_low")), k).select(F.col(SEQ).alias("a"), F.col("_low").alias("b"))
+        links = part if links is None else links.unionByName(part)
+    groups = smallest_reachable(links).select(F.col("a").alias(SEQ), F.col("b").alias("_group"))
+    grouped = rows.join(groups, SEQ, "left").withColumn("_group", F.coalesce("_group", SEQ))
+
+    def make_step():
+        held = {"group": None, "taken": set()}
+
+        def step(pdf: pd.DataFrame) -> pd.DataFrame:
+            accepted = []
+            for group, *values in zip(pdf["_group"], *(zip(*(pdf[c] for c in k)) for k in keys)):
+                if group != held["group"]:
+                    held.update(group=group, taken=set())
+                own = set(enumerate(values))
+                accepted.append(own.isdisjoint(held["taken"]))
+                if accepted[-1]:
+                    held["taken"] |= own
+            return pdf.loc[accepted, [SEQ]]
+
+        return step
+
+    return ordered_fold(grouped, ["_group"], [SEQ], make_step, f"{SEQ} long")

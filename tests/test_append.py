@@ -54,7 +54,7 @@ def test_a_table_appended_to_itself_adds_nothing(spark, sf0001, table):
 
 
 def test_long_key_chains_settle(spark):
-    n = 12
+    n = 10_000
     chain = spark.createDataFrame([(i, i // 2, (i + 1) // 2) for i in range(n)], "_seq long, a long, b long")
     got = accept_first_come(chain, F.lit(True), [["a"], ["b"]]).filter("_accepted").collect()
     assert sorted(r._seq for r in got) == list(range(0, n, 2))
