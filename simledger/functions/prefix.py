@@ -46,3 +46,19 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], value: Column |
     before = Window.partitionBy(*key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*key, part, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     return summed.join(offsets, [*key, part]).withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+
+
+def previous_row(df: DataFrame, key: list[str], order: list[str], columns: list[str], name: str, part: str | None = None) -> DataFrame:
+    """Add ``name``: ``columns`` of the key's row before this one as a struct, null for the first.
+
+    The same conditions hold as for ``running_sum``.
+    """
+    row = F.struct(*columns)
+    within = Window.partitionBy(*key, *([part] if part else [])).orderBy(*order)
+    found = df.withColumn(name, F.lag(row).over(within))
+    if part is None:
+        return found
+    # The first row of a part follows the last one of the part before.
+    ends = df.groupBy(*key, part).agg(F.max_by(row, F.struct(*order)).alias("_end"))
+    before = ends.select(*key, part, F.lag("_end").over(Window.partitionBy(*key).orderBy(part)).alias("_end"))
+    return found.join(before, [*key, part]).withColumn(name, F.coalesce(name, "_end")).drop("_end")

@@ -128,12 +128,12 @@ def ingest_account_holders(holders: DataFrame, accounts: DataFrame, persons: Dat
     return _label(df, pre, [["iban", "tax_code"]]).drop("_account", "_person")
 
 
-def _contract_rules() -> Column:
+def _contract_rules(*more: tuple[Column, str]) -> Column:
     return first_reason(
         (_any_null(["start_date", "tax_code", "salary", "site_code"]), "missing"),
         (_any([F.col("salary") < 800, F.col("role").isNotNull() & ~F.col("role").isin(*ROLES)]), "bad_value"),
         (F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date")), "bad_dates"),
-        (~F.col("_employee"), "no_employee"))
+        (~F.col("_employee"), "no_employee"), *more)
 
 
 def _contract_step():
@@ -160,14 +160,18 @@ def _contract_step():
     return step
 
 
-def ingest_contracts(contracts: DataFrame, employees: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def ingest_contracts(contracts: DataFrame, employees: DataFrame, stored: DataFrame | None = None, sites: DataFrame | None = None) -> DataFrame:
     """Contracts in arrival order: value rules, then duplicates and overlaps against
     the employee's ``stored`` and earlier admitted contracts (a per-employee ordered fold).
 
-    Stored contracts hold whatever rule they may break by now, and in any order.
+    Stored contracts hold whatever rule they may break by now, and in any order. With ``sites``
+    a contract also needs its site there.
     """
-    df = _has_parent(contracts, "tax_code", employees, "tax_code", "_employee")
-    staged = df.withColumn("_pre", _contract_rules()).withColumn("_stored", F.lit(False)).drop("_employee")
+    df, more = _has_parent(contracts, "tax_code", employees, "tax_code", "_employee"), []
+    if sites is not None:
+        df = _has_parent(df, "site_code", sites, "site_code", "_site")
+        more.append((~F.col("_site"), "no_site"))
+    staged = df.withColumn("_pre", _contract_rules(*more)).withColumn("_stored", F.lit(False)).drop("_employee", "_site")
     schema = T.StructType([f for f in staged.schema.fields if f.name not in ("_pre", "_stored")]
                           + [T.StructField("reason", T.StringType())])
     if stored is not None:
@@ -248,15 +252,19 @@ def feed_rules(feed: str) -> list[tuple[Column, str]]:
     return rules
 
 
-def validate_feed(feed_df: DataFrame, feed: str, active_sims: DataFrame) -> DataFrame:
+def validate_feed(feed_df: DataFrame, feed: str, active_sims: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Label each feed row: 'duplicate' for a later copy of a key (the earliest copy is
-    kept whatever its own state), then row rules, then 'no_sim'."""
+    kept whatever its own state), then row rules, then 'no_sim', and with ``accounts``, for
+    feeds that name one, 'no_account'."""
     key = list(TABLES[feed].key)
     df = earliest_per_key(feed_df, key)
     df = _has_parent(df, "phone", active_sims, "phone", "_sim")
     dup = ~F.col("_first") & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key))
-    reason = first_reason((dup, "duplicate"), *feed_rules(feed), (~F.col("_sim"), "no_sim"))
-    return df.withColumn("reason", reason).drop("_first", "_sim")
+    rules = [(dup, "duplicate"), *feed_rules(feed), (~F.col("_sim"), "no_sim")]
+    if accounts is not None and "iban" in feed_df.columns:
+        df = _has_parent(df, "iban", accounts, "iban", "_account")
+        rules.append((~F.col("_account"), "no_account"))
+    return df.withColumn("reason", first_reason(*rules)).drop("_first", "_sim", "_account")
 
 
 def ingest_usage_feeds(feeds: dict[str, DataFrame], active_sims: DataFrame) -> dict[str, DataFrame]:

@@ -37,7 +37,7 @@ def label_shop_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame])
         checks.append((F.col(f"_{parent}").isNull(), reason))
     judged = accept_first_come(rows.withColumn("reason", first_reason(*checks)), F.col("reason").isNull(), [list(spec.key)])
     repeated = F.col("reason").isNull() & ~F.col("_accepted")
-    return judged.withColumn("reason", F.when(repeated, "duplicate").otherwise(F.col("reason"))).select(*spec.names, "reason")
+    return judged.withColumn("reason", F.when(repeated, "duplicate").otherwise(F.col("reason"))).select(*spec.names, SEQ, "reason")
 
 
 def run_ingest_retail(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def run_ingest_retail(spark: SparkSession, path: str, out: str | None = None) ->
     out = out or run_dir(spark, "ingest_retail")
     accepted, labelled = {}, []
     for table in SHOP_TABLES:
-        rows = stored(label_shop_rows(read_office_records(spark, path, table), table, accepted), f"labelled-{table}")
+        rows = stored(label_shop_rows(read_office_records(spark, path, table), table, accepted).drop(SEQ), f"labelled-{table}")
         accepted[table] = rows.where("reason is null").drop("reason")
         write_parquet(accepted[table], table_path(out, table))
         write_parquet(rows.where("reason is not null"), f"{out}/quarantine/{table}")
