@@ -13,7 +13,7 @@ from simledger.functions.columns import row_key
 from simledger.functions.prefix import BUSY_ROWS, previous_row, running_sum, spread_busy_keys
 from simledger.operators import ingest, retail
 from simledger.session import run_dir
-from simledger.sources.tables import SEQ, read_table, stored, table_path, write_parquet
+from simledger.sources.tables import SEQ, read_table, stored, table_path, write_tables
 
 #: Tables whose rows may come again with corrected details.
 CORRECTED = ("persons", "account_holders", *retail.SHOP_TABLES)
@@ -56,8 +56,7 @@ def merge_corrections(labelled: dict[str, DataFrame], out: str, busy_rows: int =
         rows = stored(rows.select(*TABLES[table].names, SEQ, "reason"), f"labelled-{table}")
         refused = F.coalesce(F.col("reason") != "duplicate", F.lit(False))
         good = rows.where(~refused).drop("reason")
-        write_parquet(latest_details(good, table), table_path(out, table))
-        write_parquet(rows.where(refused).drop(SEQ), f"{out}/quarantine/{table}")
+        write_tables({table_path(out, table): latest_details(good, table), f"{out}/quarantine/{table}": rows.where(refused).drop(SEQ)})
         logs.append(change_log(good, table, busy_rows))
     return reduce(DataFrame.unionByName, logs)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simledger.catalog import AS_OF, USAGE_FEEDS
-from simledger.sources.tables import load_snapshot, stored, write_parquet
+from simledger.sources.tables import load_snapshot, stored, write_tables
 from simledger.session import run_dir
 
 OFFER_KEY = ["plan_name", "sim_code"]
@@ -264,16 +264,10 @@ def rekey_persons(db: dict[str, DataFrame], mapping: DataFrame) -> Moved:
 
 # ---------------------------------------------------------------- jobs over a snapshot folder
 
-def _write_tables(tables: dict[str, DataFrame], out: str) -> None:
-    for name, df in tables.items():
-        write_parquet(df, f"{out}/{name}")
-
-
 def _write_move(spark: SparkSession, job: str, moved: Moved, out: str | None) -> DataFrame:
     out = out or run_dir(spark, job)
     outcomes = stored(moved.outcomes, "outcomes")
-    write_parquet(outcomes.filter(F.col("outcome") != "archived"), f"{out}/refused")
-    _write_tables(moved.tables, out)
+    write_tables({f"{out}/{name}": df for name, df in moved.tables.items()} | {f"{out}/refused": outcomes.filter(F.col("outcome") != "archived")})
     return outcomes
 
 
@@ -309,7 +303,7 @@ def run_cascade_sim_delete(spark: SparkSession, path: str, as_of: dt.date = AS_O
     db = load_snapshot(spark, path, _SIM_TABLES)
     removed = db["active_sims"].filter(F.col("expires_on") <= F.lit(as_of)).select("sim_code", "phone")
     counts, children = cascade_sim_delete(db, removed)
-    _write_tables(children, out)
+    write_tables({f"{out}/{name}": df for name, df in children.items()})
     return counts
 
 
@@ -328,7 +322,7 @@ def run_rekey_persons(spark: SparkSession, path: str, mapping: DataFrame, out: s
     moved = rekey_persons(db, mapping)
     out = out or run_dir(spark, "rekey_persons")
     outcomes = stored(moved.outcomes, "outcomes")
-    _write_tables(moved.tables, out)
+    write_tables({f"{out}/{name}": df for name, df in moved.tables.items()})
     return outcomes
 
 

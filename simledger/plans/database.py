@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from simledger.catalog import AS_OF, TABLES, USAGE_FEEDS
 from simledger.operators import ingest, retail
 from simledger.session import run_dir
-from simledger.sources.tables import read_table, stored, table_path, write_parquet
+from simledger.sources.tables import read_table, stored, table_path, write_tables
 
 #: Each table comes after those that it refers to.
 LOAD_ORDER = ("persons", "employees", "sites", "phone_models", "store_stock", "contracts", "degrees", "accounts", "account_holders",
@@ -50,8 +50,8 @@ def load_database(raw: dict[str, DataFrame], out: str, as_of: dt.date = AS_OF) -
         labelled = stored(label_table(table, raw[table], held, as_of), f"labelled-{table}")
         held[table] = labelled.where("reason is null").drop("reason")
         names = TABLES[table].names
-        write_parquet(held[table].select(*names), table_path(out, table))
-        write_parquet(labelled.where("reason is not null").select(*names, "reason"), f"{out}/quarantine/{table}")
+        write_tables({table_path(out, table): held[table].select(*names),
+                      f"{out}/quarantine/{table}": labelled.where("reason is not null").select(*names, "reason")})
         counts.append(labelled.groupBy("reason").agg(F.count("*").alias("row_count")).select(F.lit(table).alias("table_name"), "reason", "row_count"))
     return reduce(DataFrame.unionByName, counts)
 

@@ -17,17 +17,12 @@ from pyspark.sql import functions as F
 from simledger.catalog import AS_OF, USAGE_FEEDS
 from simledger.operators import lifecycle, rating, reports
 from simledger.operators.renewal import renew_offers
-from simledger.sources.tables import SEQ, load_snapshot, read_table, stored, write_parquet
+from simledger.sources.tables import SEQ, load_snapshot, read_table, stored, write_parquet, write_tables
 from simledger.session import run_dir
 
 STATE_TABLES = ("active_sims", "inactive_sims", "active_offers", "inactive_offers", "plans") + USAGE_FEEDS
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def nightly_maintenance(db: dict[str, DataFrame], out: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Expire offers, then expire SIMs with their dependants, then renew due offers.
 
@@ -40,10 +35,11 @@ def nightly_maintenance(db: dict[str, DataFrame], out: str, as_of: dt.date = AS_
     expired_sims = lifecycle.expire_sims(state, as_of)
     state |= expired_sims.tables
     renewals, state["active_offers"], state["active_sims"] = renew_offers(state["active_offers"], state["plans"], state["active_sims"], as_of)
-    write_parquet(renewals, f"{out}/renewals")
-    for name, moved in (("expired_offers", expired_offers), ("expired_sims", expired_sims)):
-        write_parquet(moved.outcomes.filter(F.col("outcome") != "archived"), f"{out}/refused/{name}")
-    return {name: df if name == "plans" else _written(df, f"{out}/state/{name}") for name, df in state.items()}
+    refused = {f"{out}/refused/{name}": moved.outcomes.filter(F.col("outcome") != "archived")
+               for name, moved in (("expired_offers", expired_offers), ("expired_sims", expired_sims))}
+    changing = {name: df for name, df in state.items() if name != "plans"}
+    write_tables({f"{out}/state/{name}": df for name, df in changing.items()} | refused | {f"{out}/renewals": renewals})
+    return state | {name: df.sparkSession.read.schema(df.schema).parquet(f"{out}/state/{name}") for name, df in changing.items()}
 
 
 def run_nightly_maintenance(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
@@ -71,9 +67,8 @@ def run_period_close(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out
     """
     out = out or run_dir(spark, "period_close")
     rated, sims, _, state = _close(spark, path, out, as_of)
-    write_parquet(rating.reconcile_credit(sims, rated), f"{out}/reports/reconcile_credit")
-    write_parquet(reports.plan_activation_counts(state["plans"], state["active_offers"], state["inactive_offers"]),
-                  f"{out}/reports/plan_activation_counts")
+    write_tables({f"{out}/reports/reconcile_credit": rating.reconcile_credit(sims, rated),
+                  f"{out}/reports/plan_activation_counts": reports.plan_activation_counts(state["plans"], state["active_offers"], state["inactive_offers"])})
     rows = F.count(F.lit(1)).alias("rows")
     counts = [df.agg(rows).select(F.lit("state").alias("step"), F.lit(name).alias("table_name"), "rows") for name, df in state.items() if name != "plans"]
     counts += [spark.read.parquet(f"{out}/rating/{step}").groupBy("kind").agg(rows).select(F.lit(step).alias("step"), F.col("kind").alias("table_name"), "rows")
@@ -134,8 +129,8 @@ def bill_month(db: dict[str, DataFrame], feeds: dict[str, DataFrame], month: dt.
     own = {kind: df.where((F.col("event_date") >= F.lit(month)) & (F.col("event_date") < F.lit(after))) for kind, df in feeds.items()}
     rated = rating.rate(own, db["active_sims"], db["active_offers"])
     refused = F.col("outcome").isin(*rating.REJECTS)
-    write_parquet(rated.events.where(~refused), f"{out}/rated/month={month}")
-    write_parquet(rated.events.where(refused).withColumnRenamed("outcome", "reason"), f"{out}/rejected/month={month}")
+    write_tables({f"{out}/rated/month={month}": rated.events.where(~refused),
+                  f"{out}/rejected/month={month}": rated.events.where(refused).withColumnRenamed("outcome", "reason")})
     used = {**db, "active_sims": rating.new_active_sims(db["active_sims"], rated), "active_offers": rating.new_active_offers(db["active_offers"], rated)}
     left = nightly_maintenance(used, f"{out}/months/{month}", after)
     credit = left["active_sims"].select("sim_code", F.col("credit").alias("_left"))
@@ -163,8 +158,7 @@ def run_bill_backlog(spark: SparkSession, path: str, out: str | None = None) ->
         accounts, state = bill_month(state, feeds, month, out)
         schema = accounts.schema
         write_parquet(accounts, f"{out}/accounts/month={month}")
-    for name in CARRIED:
-        write_parquet(state[name].drop(SEQ), f"{out}/state/{name}")
+    write_tables({f"{out}/state/{name}": state[name].drop(SEQ) for name in CARRIED})
     columns = "month date, sim_code string, phone string, opening_credit decimal(6,2), topped_up decimal(17,2), charged decimal(17,2), fees decimal(17,2), closing_credit decimal(6,2), archived boolean"
     if schema is None:
         return spark.createDataFrame([], columns)

@@ -9,7 +9,9 @@ derived from file metadata, so it is stable when a lost task is recomputed.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +91,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_tables(frames: dict[str, DataFrame], partition_by: list[str] | None = None) -> None:
+    """Write each frame to the new folder that is its key, as concurrent Spark jobs.
+
+    The jobs share the executors, so small tables fill the cores that large ones leave idle. The
+    frames should stand on stored ones, or each job repeats their common work.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        # Each job needs its own copy of the caller's Spark properties, as Spark notes the running query there.
+        for job in [pool.submit(inheritable_thread_target(df.sparkSession)(write_parquet), df, path, partition_by) for path, df in frames.items()]:
+            job.result()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
