@@ -11,6 +11,7 @@ holds a large share of the rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,11 @@ from simledger.sources.tables import SEQ, load_snapshot, read_table, write_parqu
 from simledger.session import run_dir
 
 VIOLATION_COLS = ["table_name", "rule", "row_key"]
+#: Conditions that a row must not meet, and the name of each.
+Rules = list[tuple[Column, str]]
 
 
-def _explode_rules(df: DataFrame, table: str, checks: list[tuple[Column, str]]) -> DataFrame:
+def _explode_rules(df: DataFrame, table: str, checks: Rules) -> DataFrame:
     if not checks:
         return df.sparkSession.createDataFrame([], "table_name string, rule string, row_key string")
     labels = F.array(*[F.when(cond, F.lit(label)) for cond, label in checks])
@@ -35,34 +38,47 @@ def _explode_rules(df: DataFrame, table: str, checks: list[tuple[Column, str]])
                       row_key(table).alias("row_key")))
 
 
-def check_required(df: DataFrame, table: str) -> DataFrame:
-    """A required or key column is null (empty strings are not null)."""
+def required_rules(table: str) -> Rules:
     spec = TABLES[table]
-    return _explode_rules(df, table, [(F.col(c.name).isNull(), f"required:{c.name}")
-                                      for c in spec.columns if c.required or c.name in spec.key])
+    return [(F.col(c.name).isNull(), f"required:{c.name}") for c in spec.columns if c.required or c.name in spec.key]
 
 
-def check_types(df: DataFrame, table: str) -> DataFrame:
-    """A string longer than declared, or a time or duration outside one day."""
-    checks = []
+def type_rules(table: str) -> Rules:
+    rules = []
     for c in TABLES[table].columns:
         if c.max_len is not None:
-            checks.append((F.char_length(c.name) > c.max_len, f"too_long:{c.name}"))
+            rules.append((F.char_length(c.name) > c.max_len, f"too_long:{c.name}"))
         if c.micros:
-            checks.append(((F.col(c.name) < 0) | (F.col(c.name) > DAY_MICROS), f"out_of_range:{c.name}"))
-    return _explode_rules(df, table, checks)
+            rules.append(((F.col(c.name) < 0) | (F.col(c.name) > DAY_MICROS), f"out_of_range:{c.name}"))
+    return rules
+
+
+def range_rules(table: str) -> Rules:
+    return [(F.col(c.name) < c.min_value, f"range:{c.name}") for c in TABLES[table].columns if c.min_value is not None]
+
+
+def enum_rules(table: str) -> Rules:
+    return [(F.col(c.name).isNotNull() & ~F.col(c.name).isin(*c.enum), f"enum:{c.name}") for c in TABLES[table].columns if c.enum]
+
+
+def check_required(df: DataFrame, table: str) -> DataFrame:
+    """A required or key column is null (empty strings are not null)."""
+    return _explode_rules(df, table, required_rules(table))
+
+
+def check_types(df: DataFrame, table: str) -> DataFrame:
+    """A string longer than declared, or a time or duration outside one day."""
+    return _explode_rules(df, table, type_rules(table))
 
 
 def check_ranges(df: DataFrame, table: str) -> DataFrame:
     """A quantity below its lower bound; null passes."""
-    return _explode_rules(df, table, [(F.col(c.name) < c.min_value, f"range:{c.name}")
-                                      for c in TABLES[table].columns if c.min_value is not None])
+    return _explode_rules(df, table, range_rules(table))
 
 
 def check_enums(df: DataFrame, table: str) -> DataFrame:
     """A non-null enumerated value outside its list (compared exactly)."""
-    return _explode_rules(df, table, [(F.col(c.name).isNotNull() & ~F.col(c.name).isin(*c.enum), f"enum:{c.name}")
-                                      for c in TABLES[table].columns if c.enum])
+    return _explode_rules(df, table, enum_rules(table))
 
 
 def _key_sets(table: str) -> list[tuple[str, ...]]:
@@ -138,32 +154,39 @@ def _dated(df: DataFrame, table: str, cond: Column, a: str, b: str) -> DataFrame
                                   row_key(table).alias("row_key"), a, b)
 
 
+def _starts_late(end: str, start: str = "activated_on") -> Column:
+    return F.col(start) > F.col(end)
+
+
+def _archive_dates_bad(as_of: dt.date) -> Column:
+    return _starts_late("deactivated_on") | (F.col("deactivated_on") > F.lit(as_of))
+
+
+def date_rule(table: str, as_of: dt.date = AS_OF) -> Column | None:
+    """Whether the dates of a row contradict each other; an open end passes. None for tables without such a rule."""
+    return {"contracts": _starts_late("end_date", "start_date"), "active_sims": _starts_late("expires_on"), "active_offers": _starts_late("expires_on"),
+            "inactive_sims": _archive_dates_bad(as_of), "inactive_offers": _archive_dates_bad(as_of)}.get(table)
+
+
 def check_contract_dates(contracts: DataFrame) -> DataFrame:
     """Contracts whose end date is set and before the start; equal dates pass."""
-    return _dated(contracts, "contracts", F.col("end_date").isNotNull() & (F.col("start_date") > F.col("end_date")),
-                  "start_date", "end_date")
+    return _dated(contracts, "contracts", date_rule("contracts"), "start_date", "end_date")
 
 
 def check_active_sim_dates(active_sims: DataFrame) -> DataFrame:
-    return _dated(active_sims, "active_sims", F.col("activated_on") > F.col("expires_on"), "activated_on", "expires_on")
-
-
-def _archive_dates_bad(as_of: dt.date) -> Column:
-    d = F.col("deactivated_on")
-    return (d < F.col("activated_on")) | (d > F.lit(as_of))
+    return _dated(active_sims, "active_sims", date_rule("active_sims"), "activated_on", "expires_on")
 
 
 def check_inactive_sim_dates(inactive_sims: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    return _dated(inactive_sims, "inactive_sims", _archive_dates_bad(as_of), "activated_on", "deactivated_on")
+    return _dated(inactive_sims, "inactive_sims", date_rule("inactive_sims", as_of), "activated_on", "deactivated_on")
 
 
 def check_active_offer_dates(active_offers: DataFrame) -> DataFrame:
-    return _dated(active_offers, "active_offers", F.col("activated_on") > F.col("expires_on"),
-                  "activated_on", "expires_on")
+    return _dated(active_offers, "active_offers", date_rule("active_offers"), "activated_on", "expires_on")
 
 
 def check_inactive_offer_dates(inactive_offers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    return _dated(inactive_offers, "inactive_offers", _archive_dates_bad(as_of), "activated_on", "deactivated_on")
+    return _dated(inactive_offers, "inactive_offers", date_rule("inactive_offers", as_of), "activated_on", "deactivated_on")
 
 
 def check_degree_faculty(degrees: DataFrame) -> DataFrame:
@@ -282,25 +305,25 @@ def admit_contracts(contracts: DataFrame, strict: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- whole-snapshot audit
 
+def check_rows(df: DataFrame, table: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Violations of every rule that a row of ``table`` can break by itself, in one scan."""
+    rules = required_rules(table) + type_rules(table) + range_rules(table) + enum_rules(table)
+    dates = date_rule(table, as_of)
+    if dates is not None:
+        rules.append((dates, "dates"))
+    if table == "persons":
+        rules.append((younger_than("birth_date", as_of, CUSTOMER_MIN_AGE), "age"))
+    return _explode_rules(df, table, rules)
+
+
 def all_violations(db: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
-    """Bag union of the violation rows of every snapshot audit."""
-    parts = []
-    for t in SNAPSHOT_TABLES:
-        df = db[t]
-        for check in (check_required, check_types, check_ranges, check_enums, check_unique):
-            parts.append(check(df, t))
-    parts.append(check_references(db))
-    parts.append(check_person_age(db["persons"], as_of).select(*VIOLATION_COLS))
-    parts.append(check_employee_age(db["employees"], db["persons"], as_of).select(*VIOLATION_COLS))
-    parts.append(check_contract_dates(db["contracts"]).select(*VIOLATION_COLS))
-    parts.append(check_active_sim_dates(db["active_sims"]).select(*VIOLATION_COLS))
-    parts.append(check_inactive_sim_dates(db["inactive_sims"], as_of).select(*VIOLATION_COLS))
-    parts.append(check_active_offer_dates(db["active_offers"]).select(*VIOLATION_COLS))
-    parts.append(check_inactive_offer_dates(db["inactive_offers"], as_of).select(*VIOLATION_COLS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Bag union of the violation rows of every snapshot audit.
+
+    Each table is scanned once for all rules on single rows, and once more for each key and reference.
+    """
+    parts = [check(db[t], t) for t in SNAPSHOT_TABLES for check in (partial(check_rows, as_of=as_of), check_unique)]
+    parts += [check_references(db), check_employee_age(db["employees"], db["persons"], as_of).select(*VIOLATION_COLS)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def audit_snapshot(db: dict[str, DataFrame], violations: DataFrame) -> DataFrame:

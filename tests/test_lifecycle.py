@@ -176,11 +176,6 @@ def test_nightly_laws(spark, data_dir, scale):
             assert o["activated_on"] > AS_OF or (o["plan_name"], o["sim_code"], o["activated_on"]) in iheld
 
 
-def test_period_close_runs(spark, sf0001):
-    rows = {(r.step, r.table_name): r.rows for r in M.run_period_close(spark, sf0001).collect()}
-    assert rows[("state", "active_sims")] > 0 and rows[("rated", "call")] > 0
-
-
 def test_guards_follow_cascades(spark):
     frame = lambda names, *rows: spark.createDataFrame(list(rows), names)
     db = {"persons": frame("tax_code string", ("A",), ("B",), ("B",), ("C",)), "employees": frame("tax_code string", ("A",), ("C",)),

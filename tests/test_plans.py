@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from simledger.functions.fold import ordered_fold
+from simledger.operators import quality as Q
 from simledger.operators import reports as R
 
 
@@ -22,6 +23,12 @@ def test_longest_calls_uses_no_window(spark, sf001):
     assert "Window" not in plan and "partial_max" in plan
 
 
+def test_audit_scans_a_table_once_for_all_row_rules(spark, sf001):
+    plan = _plan(Q.all_violations(Q.load_snapshot(spark, sf001, ordered=True)))
+    scans = [line for line in plan.splitlines() if line.startswith("Location") and "calls.parquet" in line]
+    assert len(scans) == 3  # rules on single rows, the key, the phone's SIM
+
+
 def test_fold_always_shuffles_on_its_key(spark):
     a = spark.range(100).select((F.col("id") % 7).cast("string").alias("k"), F.col("id").alias("v"))
     b = a.groupBy("k").agg(F.sum("v").alias("v"))

@@ -1,10 +1,12 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from simledger.operators import quality as Q
 
+import brute
 from oracle import assert_same, duck
 
 CASES = [
@@ -103,13 +105,15 @@ def test_degree_faculty(spark):
     assert [r.degree_id for r in Q.check_degree_faculty(d).collect()] == [1]
 
 
-def test_audit_snapshot_counts(spark, data_dir):
-    path = f"{data_dir}/odd"
-    out = {(r.table_name, r.rule): (r.violations, r.table_rows) for r in Q.run_audit_snapshot(spark, path).collect()}
-    req = Q.run_check_required(spark, path).groupBy("table_name", "rule").count().collect()
-    for r in req:
-        assert out[(r.table_name, r.rule)][0] == r["count"]
-    assert all(v > 0 and n > 0 for v, n in out.values())
+def test_audit_snapshot_counts_every_check(spark, data_dir):
+    path, want = f"{data_dir}/odd", Counter()
+    for check in (Q.run_check_required, Q.run_check_types, Q.run_check_ranges, Q.run_check_enums, Q.run_check_unique, Q.run_check_references,
+                  Q.run_check_person_age, Q.run_check_employee_age, Q.run_check_contract_dates, Q.run_check_active_sim_dates,
+                  Q.run_check_inactive_sim_dates, Q.run_check_active_offer_dates, Q.run_check_inactive_offer_dates):
+        want.update((r.table_name, r.rule) for r in check(spark, path).select("table_name", "rule").collect())
+    got = Q.run_audit_snapshot(spark, path).collect()
+    assert {(r.table_name, r.rule): r.violations for r in got} == want
+    assert all(r.table_rows == len(brute.rows(path, r.table_name)) for r in got)
 
 
 def _conflict(ns, ne, os_, oe):
