@@ -16,13 +16,15 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simledger.llm.texts import written
+from simledger.llm.texts import packed, unpacked, written
 
 SPACE = r"[\x20\x09-\x0D]"
 #: Most labelled rows that the rules are learned from (those with the smallest id hashes).
 SAMPLE_ROWS = 20_000
 BINS = 16
 
+#: What is counted in a text: words, their characters, kinds of characters, lines and what repeats.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_repeat_words", "n_lines", "n_dup_lines")
 #: Measurements that conditions compare with thresholds, from the columns of ``measure``.
 FEATURES = {
     "words": "double(n_words)",
@@ -55,19 +57,23 @@ def repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with counts of each whole text; a null text counts as empty."""
+    """``docs`` with the MEASURES of each whole text; a null text counts as empty.
+
+    Existing columns of these names are replaced.
+    """
     only = lambda kept: F.length(F.regexp_replace("_text", f"[^{kept}]+", "")).cast("long")
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = (docs.withColumn("_text", F.coalesce(text, F.lit("")))
+    columns = [c for c in docs.columns if c not in MEASURES]
+    split = (packed(docs.select(columns), text).withColumn("_text", F.coalesce(text, F.lit("")))
              .withColumn("_words", F.array_remove(F.split("_text", f"{SPACE}+"), "")))
-    return (split.withColumns({
+    counted = split.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": only("#*$%&|<>"), "n_upper": only("A-Z"), "n_marks": only("!?"),
         "_lines": bind(lines, lambda x: F.array(F.size(x), F.size(F.array_distinct(x)))),
         "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
     }).withColumns({"n_lines": F.col("_lines")[0].cast("long"), "n_dup_lines": (F.col("_lines")[0] - F.col("_lines")[1]).cast("long")})
-        .drop("_text", "_words", "_lines"))
+    return unpacked(counted, [*columns, *MEASURES])
 
 
 @dataclass(frozen=True)
@@ -122,7 +128,7 @@ def _prune(rule: Rule, cells) -> Rule:
     return rule[:max(range(1, len(rule) + 1), key=worth)] if rule else rule
 
 
-def learn_rules(measured: DataFrame, label: str = "quality", bins: int = BINS, precision: float = 0.75, most: int = 12) -> list[Rule]:
+def learn_rules(measured: DataFrame, label: str = "quality", bins: int = BINS, precision: float = 0.75) -> list[Rule]:
     """Ordered rejection rules from labelled measurements (label 0: reject, 1: keep).
 
     Only label counts of binned measurements reach the driver, one row for each
@@ -140,7 +146,7 @@ def learn_rules(measured: DataFrame, label: str = "quality", bins: int = BINS, p
     grow, prune = ([r[:3] for r in rows if (r[3] == 2) == held] for held in (False, True))
     conditions = [Condition(n, i, above, float(v)) for n, vs in cuts.items() for i, v in enumerate(vs) for above in (True, False)]
     rules: list[Rule] = []
-    while conditions and len(rules) < most and _covered(grow, ())[0]:
+    while conditions and _covered(grow, ())[0]:
         rule = _prune(_grow(grow, conditions), prune)
         bad, good = (sum(x) for x in zip(_covered(grow, rule), _covered(prune, rule)))
         if not rule or bad < precision * (bad + good):
@@ -172,8 +178,9 @@ def run_quality_rules(spark: SparkSession, path: str) -> DataFrame:
     """Counts and verdict for every document; the rules are learned from the ``quality`` labels."""
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
     sample = labelled_sample(docs, spark.read.parquet(f"{path}/labels.parquet"), "quality")
-    measured = written(spark, measure(sample).where(~base_failure()).drop("text"), "quality-sample")
-    rules = learn_rules(measured)
+    # Written first, or Spark measures all documents before it joins the labels.
+    measured = measure(written(spark, sample, "quality-sample")).where(~base_failure()).drop("text")
+    rules = learn_rules(written(spark, measured, "quality-measures"))
     judged = measure(docs).withColumn("base_failed", base_failure())
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & verdict(rules)).alias("kept"))

@@ -38,7 +38,8 @@ def interleave(rows: DataFrame, shards: int, source: str = "source", seed: int =
     ``rows`` should be narrow (ids and sizes, not texts), as it is sorted twice. All its
     columns seed the shuffle and break ties, so the result doesn't depend on the order
     or partitioning of the input; equal rows share the slots they get. Rows without a
-    source form a source of their own. With fewer rows than shards some stay empty.
+    source form a source of their own. With fewer rows than shards some stay empty. Existing
+    columns of these names are replaced.
     """
     spark, columns = rows.sparkSession, rows.columns
     own = rows.select(F.struct(*columns).alias("row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("of"),
@@ -53,7 +54,7 @@ def interleave(rows: DataFrame, shards: int, source: str = "source", seed: int =
     return (dealt.withColumn("shard", F.expr(f"int(rank * {shards} div count)"))
             # The first row of shard s has the smallest rank r with r * shards >= s * count.
             .withColumn("slot", F.expr(f"rank - (shard * count + {shards - 1}) div {shards}"))
-            .select("row.*", "shard", "slot"))
+            .select(*(F.col("row")[c].alias(c) for c in columns if c not in ("shard", "slot")), "shard", "slot"))
 
 
 def run_shard_plan(spark: SparkSession, path: str) -> DataFrame:

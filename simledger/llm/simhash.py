@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simledger.llm.components import smallest_reachable
-from simledger.llm.texts import map_texts, written
+from simledger.llm.texts import map_texts, packed, unpacked, written
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -142,9 +142,9 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = SHI
     name = F.when(F.col("component_id").isNull(), F.col("simhash"))
     kept = (groups.groupBy("component_id", name.alias("name")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("k"))
             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash")))
-    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(text, F.lit(""))))
-    return (hashed.join(kept, hashed.doc_id.eqNullSafe(kept._id) & (hashed._hash == kept._hash), "left_semi")
-            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    hashed = packed(docs, "doc_id", text).withColumn("_hash", F.xxhash64(F.coalesce(text, F.lit(""))))
+    first = hashed.join(kept, hashed.doc_id.eqNullSafe(kept._id) & (hashed._hash == kept._hash), "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return unpacked(first, docs.columns)
 
 
 def run_near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:

@@ -89,7 +89,8 @@ def map_texts(df: DataFrame, text: str, added: T.StructType,
 
 def packed(df: DataFrame, *used: str) -> DataFrame:
     """``df`` with all columns but the used ones in one struct, out of the way of added names."""
-    return df.select(*used, F.struct(F.lit(True).alias("_"), *(c for c in df.columns if c not in used)).alias("_rest"))
+    rest = [c for c in df.columns if c not in used]
+    return df.select(*used, F.struct(*(rest or [F.lit(True)])).alias("_rest"))
 
 
 def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
