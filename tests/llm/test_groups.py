@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -151,3 +152,13 @@ def test_patterned_texts_without_a_common_passage_stay(spark):
     assert runs.shape[1] == 2 and runs[3, 0] == runs[3, 1]
     got = repeats.cut_repeats(spark.createDataFrame([(1, one.decode()), (2, other.decode())], "doc_id long, text string")).collect()
     assert [r.n_removed for r in got] == [0, 0]
+
+
+def test_repeats_exchange_stays_small_with_many_buckets():
+    """What a batch sends for its runs doesn't grow when a larger table needs more buckets."""
+    rng = np.random.default_rng(7)
+    texts = [rng.integers(97, 123, 2000, dtype=np.uint8).tobytes() for _ in range(1000)]
+    runs, number = repeats.find_runs(texts), np.arange(5_000_000, 5_001_000)
+    sent = repeats._sent(runs, number, np.zeros(1000, np.int64), 250, (5, 6))
+    size = sum(len(pa.compress(b"".join(v for v in row.values() if isinstance(v, bytes)), "lz4", asbytes=True)) for row in sent.to_pylist())
+    assert size < 17.5 * runs.shape[1]
