@@ -53,9 +53,10 @@ def with_file_order(df: DataFrame) -> DataFrame:
     if len(files) <= 1:
         return meta.withColumn(SEQ, F.col("_row")).drop("_row", "_file")
     spark = df.sparkSession
+    # One row per file: a bounded broadcast, so the table's own rows aren't shuffled.
     ranks = spark.createDataFrame([(_normalise(f), i) for i, f in enumerate(files)], "_fkey string, _frank long")
     out = (meta.withColumn("_fkey", F.regexp_replace("_file", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", ""))
-           .join(ranks, "_fkey")
+           .join(F.broadcast(ranks), "_fkey")
            .withColumn(SEQ, F.col("_frank") * F.lit(_FILE_SHIFT) + F.col("_row")))
     return out.drop("_row", "_file", "_fkey", "_frank")
 

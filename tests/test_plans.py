@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from simledger.functions.fold import ordered_fold
 from simledger.operators import quality as Q
 from simledger.operators import reports as R
+from simledger.sources.tables import SEQ, read_table
 
 
 def _plan(df) -> str:
@@ -37,3 +38,12 @@ def test_fold_always_shuffles_on_its_key(spark):
     assert "hashpartitioning(xxhash64(k" in _plan(out)
     rows = out.collect()
     assert len(rows) == 107
+
+
+def test_arrival_order_of_several_files_shuffles_no_rows(spark, tmp_path):
+    rows = spark.range(60).selectExpr("'P1' as plan_name", "cast(id as smallint) as minute_quota", "cast(null as smallint) as message_quota",
+                                      "cast(null as smallint) as data_quota", "cast(1 as smallint) as price")
+    rows.repartition(3).write.parquet(f"{tmp_path}/plans.parquet")
+    plans = read_table(spark, str(tmp_path), "plans", ordered=True)
+    assert "hashpartitioning" not in _plan(plans)
+    assert plans.select(SEQ).distinct().count() == 60
