@@ -22,6 +22,8 @@ from simledger.session import run_dir
 SEQ = "_seq"
 #: Spark's setting to remove a query's shuffle files when it has ended.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: What orders the rows of a streamed table: files by their time, files of one time by name, then rows.
+ARRIVAL = {"_time": "_metadata.file_modification_time", "_file": "_metadata.file_path", "_row": "_metadata.row_index"}
 # Rows per file never reach 2**40, so (file rank, row index) packs into one long.
 _FILE_SHIFT = 1 << 40
 
@@ -128,10 +130,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+#: New data of one table that a micro-batch takes, about; it always takes a file.
+BATCH_BYTES = 128 << 20
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming reader over a Parquet table: a folder of files, or one file (then
-    its folder is watched for that file name only)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    its folder is watched for that file name only).
+
+    A micro-batch takes files of ``BATCH_BYTES`` together, so that many small ones don't cost a
+    batch each, or with ``max_files_per_trigger`` that many files. ``ARRIVAL`` orders its rows.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")

@@ -7,7 +7,7 @@ rejected rows of a batch under its batch id and a fresh attempt id, then a commi
 marker; a batch whose marker exists is skipped, and readers see only committed
 attempts, so a replay after a restart adds nothing to either output.
 
-Arrival order within a batch is (file in name order, row within the file). SIMs accepted
+Arrival order within a batch is (file by its time, then name; row within the file). SIMs accepted
 by earlier batches hold their code and phone whatever became of their owner since.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from simledger.catalog import TABLES
 from simledger.operators.ingest import validate_rows
-from simledger.sources.tables import SEQ, read_stream, read_table, table_path
+from simledger.sources.tables import ARRIVAL, SEQ, read_stream, read_table, table_path
 from simledger.session import run_dir
 
 COLS = TABLES["active_sims"].names
@@ -49,9 +49,9 @@ def _handler(spark: SparkSession, persons: DataFrame, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _exists(spark, f"{out}/_commits/batch_id={batch_id}"):
             return
-        # Files of one batch in name order; a small frame, one row per file.
-        ranks = batch.select("_file").distinct().withColumn(
-            "_frank", F.dense_rank().over(Window.orderBy("_file")) - 1)
+        # Files of one batch in order of arrival; a small frame, one row per file.
+        ranks = batch.select("_time", "_file").distinct().withColumn(
+            "_frank", F.dense_rank().over(Window.orderBy("_time", "_file")) - 1).drop("_time")
         fresh = (batch.join(F.broadcast(ranks), "_file")
                  .withColumn(SEQ, F.col("_frank") * F.lit(_FILE_SHIFT) + F.col("_row")).select(*COLS, SEQ))
         store = {"persons": persons, "active_sims": committed(spark, out, "accepted").select(*COLS)}
@@ -68,10 +68,10 @@ def _handler(spark: SparkSession, persons: DataFrame, out: str):
 
 
 def stream_validated_ingest(spark: SparkSession, requests_path: str, persons: DataFrame, out: str,
-                            available_now: bool = True, max_files_per_trigger: int = 1):
+                            available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the ingest stream over the SIM request files at ``requests_path``."""
     stream = (read_stream(spark, requests_path, TABLES["active_sims"].schema, max_files_per_trigger)
-              .select(*COLS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+              .select(*COLS, *(F.col(c).alias(name) for name, c in ARRIVAL.items())))
     w = stream.writeStream.foreachBatch(_handler(spark, persons, out)).option("checkpointLocation", f"{out}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

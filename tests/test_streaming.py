@@ -106,3 +106,16 @@ def test_stream_validated_ingest_batches_restart_and_replay(spark, data_dir):
     got = IS.ingested(spark, out)
     exp = _expected_sims(spark, src)
     assert bag(got.collect()) == bag(exp.collect())
+
+
+def _batches(spark, out):
+    return len([f for f in os.listdir(f"{out}/checkpoint/commits") if f.isdigit()])
+
+
+def test_small_request_files_share_a_micro_batch(spark, sf0001):
+    requests = tempfile.mkdtemp(prefix="stream-small-")
+    _split(sf0001, requests, "active_sims", 4)
+    _copy(sf0001, requests, "persons")
+    got = IS.run_stream_validated_ingest(spark, requests, f"{requests}/out")
+    assert bag(got.collect()) == bag(_expected_sims(spark, requests).collect())
+    assert _batches(spark, f"{requests}/out") == 1
