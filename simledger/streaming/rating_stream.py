@@ -1,9 +1,9 @@
 """Continuous rating of usage feeds with Structured Streaming.
 
-Events are grouped by phone with ``transformWithStateInPandas``. The phone's credit and its
-offers' allowances are one state value, and each event key already seen is an entry of a
-map, so a micro-batch reads and writes only the entries of its own events, however long a
-phone's history is. The state lives in the query's checkpoint, so balances carry over
+Events are grouped by phone with ``transformWithState``. The phone's credit and its
+offers' allowances are one state value, and the event keys already seen are a map with an
+entry per month, so a micro-batch reads and writes only the months of its own events, however
+long a phone's history is, and a phone with many events needs few calls to the state store. The state lives in the query's checkpoint, so balances carry over
 between micro-batches and across restarts. The opening state comes from a stream-static
 join with the SIM and offer snapshots and is read only on a phone's first event.
 Events are rated in arrival order; there is no watermark, since a late event is
@@ -18,12 +18,12 @@ the stream drains are the latest balance row of each phone.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from simledger.catalog import CALL_STATUSES, DAY_MICROS, MESSAGE_STATUSES, MINUTE_MICROS, TABLES
 from simledger.functions.columns import from_cents, to_cents
 from simledger.operators.rating import FEED_KEYS, FEED_OF, KIND_RANK, PhoneLedger, rating_state
-from simledger.sources.tables import read_stream, read_table, table_path
+from simledger.sources.tables import ARRIVAL, read_stream, read_table, table_path
 from simledger.session import run_dir
 
 BALANCE_SCHEMA = "credit long, offers string, version long, known boolean"
@@ -52,16 +52,20 @@ OUT_SCHEMA = T.StructType([
     T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType()),
 ])
 _PASS = ["kind", "phone", "event_date", "time_us", "iban", "peer_phone", "status", "amount", "data_used"]
+#: Columns of an event as it comes to its phone, with the phone's opening state.
+STREAMED = [*_PASS, "duration_us", "cost", *(c + INNER for c in ("time", "file", "row", "credit_c", "offers", "known"))]
+_AT = {c: i for i, c in enumerate(STREAMED)}
+_RATED = Row(*OUT_SCHEMA.names)
 
 
-def _feed_stream(spark: SparkSession, path: str, feed: str, max_files: int) -> DataFrame:
+def _feed_stream(spark: SparkSession, path: str, feed: str, max_files: int | None) -> DataFrame:
     kind = {v: k for k, v in FEED_OF.items()}[feed]
     df = read_stream(spark, table_path(path, feed), TABLES[feed].schema, max_files)
     fields = {"iban": "string", "peer_phone": "string", "status": "string", "amount": "smallint",
               "duration_us": "bigint", "data_used": "smallint", "cost": "decimal(6,2)"}
     cols = [F.lit(kind).alias("kind"), "phone", "event_date", "time_us"]
     cols += [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in fields.items()]
-    cols += [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    cols += [F.col(c).alias(name) for name, c in ARRIVAL.items()]
     return df.select(*cols)
 
 
@@ -95,10 +99,6 @@ def _classify(kind, status, duration, amount, data_used):
     return "bad_value" if data_used is None or data_used < 0 else None
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
-
-
 class PhoneRater(StatefulProcessor):
     """Rates each phone's events against the state that its earlier ones left."""
 
@@ -107,100 +107,97 @@ class PhoneRater(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.balance = handle.getValueState("balance", BALANCE_SCHEMA)
-        self.seen = handle.getMapState("seen", "event string", "held boolean")
+        self.seen = handle.getMapState("seen", "month string", "events string")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        yield _rate_phone(key[0], rows, self.balance, self.seen, self.event_order)
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        return iter(_rate_phone(key[0], rows, self.balance, self.seen, self.event_order))
 
     def close(self) -> None:
         pass
 
 
-def _rate_phone(phone: str, pdfs: Iterator[pd.DataFrame], balance, held, event_order: bool) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True).rename(columns=lambda c: "_" + c.removesuffix(INNER) if c.endswith(INNER) else c)
-    if event_order:
-        pdf["_k"] = pdf["kind"].map(KIND_RANK)
-        pdf = pdf.sort_values(["event_date", "time_us", "_k", "_file", "_row"], kind="stable")
-    else:
-        pdf = pdf.sort_values(["_file", "_row"], kind="stable")
-    fresh = not balance.exists()
-    if not fresh:
-        credit, offers_js, version, known = balance.get()
+class SeenEvents:
+    """The event keys that a phone has had, read and written by month."""
+
+    def __init__(self, state, fresh: bool):
+        self.state, self.fresh, self.months, self.grown = state, fresh, {}, set()
+
+    def add(self, date, key: str) -> bool:
+        """Note an event key; False if it was there already."""
+        month = f"{date:%Y-%m}"
+        if month not in self.months:
+            held = None if self.fresh else self.state.getValue((month,))
+            self.months[month] = set(json.loads(held[0])) if held else set()
+        if key in self.months[month]:
+            return False
+        self.months[month].add(key)
+        self.grown.add(month)
+        return True
+
+    def save(self) -> None:
+        for month in self.grown:
+            self.state.updateValue((month,), (json.dumps(list(self.months[month])),))
+
+
+def _rate_phone(phone: str, rows: Iterator[Row], balance, held, event_order: bool) -> list[Row]:
+    def arrival(e):
+        return e[_AT["time" + INNER]], e[_AT["file" + INNER]], e[_AT["row" + INNER]]
+
+    def moment(e):
+        date, time = e[_AT["event_date"]], e[_AT["time_us"]]
+        return date is None, date or dt.date.min, time is None, time or 0, KIND_RANK[e[_AT["kind"]]], arrival(e)
+
+    events = sorted((tuple(r) for r in rows), key=moment if event_order else arrival)
+    found = balance.get()
+    if found:
+        credit, offers_js, version, known = found
         ledger = PhoneLedger(credit, json.loads(offers_js)) if known else None
     else:
-        first = pdf.iloc[0]
-        known = bool(_none(first["_known"]))
-        ledger = None
-        if known:
-            offers = [[o["plan_name"], o.get("sim_code"), o.get("minutes_left"), o.get("messages_left"), o.get("data_left")]
-                      for o in json.loads(_none(first["_offers"]) or "[]")]
-            ledger = PhoneLedger(int(first["_credit_c"]), offers)
-        version = 0
+        first = dict(zip(STREAMED, events[0]))
+        version, known = 0, bool(first["known" + INNER])
+        offers = [[o["plan_name"], o.get("sim_code"), o.get("minutes_left"), o.get("messages_left"), o.get("data_left")]
+                  for o in json.loads(first["offers" + INNER] or "[]")]
+        ledger = PhoneLedger(first["credit_c" + INNER], offers) if known else None
     version += 1
-    seen = set()
-    out = {c: [] for c in OUT_SCHEMA.names}
-    names = sorted(set(_PASS) | {"duration_us", "cost", "_file", "_row"} | {c for k in FEED_KEYS.values() for c in k})
-    cols = {c: [_none(v) for v in pdf[c].tolist()] for c in names}
-    for i in range(len(pdf)):
-        kind = cols["kind"][i]
-        parts = [cols[c][i] for c in FEED_KEYS[kind]]
-        res = None
-        if None not in parts:
-            k = json.dumps([kind] + [str(p) for p in parts])
-            if k in seen or not fresh and held.containsKey((k,)):
-                res = ("duplicate", None, None, None, None)
-            else:
-                seen.add(k)
-        if res is None and ledger is None:
-            res = ("no_sim", None, None, None, None)
-        if res is None:
-            amount, duration, data_used = cols["amount"][i], cols["duration_us"][i], cols["data_used"][i]
-            pre = _classify(kind, cols["status"][i], duration, amount, data_used)
-            if pre is not None and pre != "free":
-                res = (pre, None, None, None, None)
-            else:
-                cost = cols["cost"][i]
-                cost_c = None if cost is None else int(round(float(cost) * 100))
-                units = {"topup": None if amount is None else int(amount) * 100, "message": 1,
-                         "call": None if duration is None else int(duration) // MINUTE_MICROS,
-                         "data": None if data_used is None else int(data_used)}[kind]
-                res = ledger.apply(kind, pre, units, cost_c)
-        for c in _PASS:
-            out[c].append(cols[c][i])
-        out["rec"].append("event")
-        for c, v in zip(("outcome", "plan_name", "cost_c", "credit_after_c", "left_after"), res):
-            out[c].append(v)
-        out["version"].append(version)
-        out["offers"].append(None)
-        out["_file"].append(cols["_file"][i])
-        out["_row"].append(int(cols["_row"][i]))
+    seen, rated = SeenEvents(held, not found), []
+    for values in events:
+        event = dict(zip(STREAMED, values))
+        kind = event["kind"]
+        parts = [event[c] for c in FEED_KEYS[kind]]
+        amount, duration, data_used = event["amount"], event["duration_us"], event["data_used"]
+        pre = _classify(kind, event["status"], duration, amount, data_used)
+        if None not in parts and not seen.add(event["event_date"], json.dumps([kind, *(str(p) for c, p in zip(FEED_KEYS[kind], parts) if c != "phone")])):
+            result = ("duplicate", None, None, None, None)
+        elif ledger is None:
+            result = ("no_sim", None, None, None, None)
+        elif pre is not None and pre != "free":
+            result = (pre, None, None, None, None)
+        else:
+            units = {"topup": None if amount is None else amount * 100, "message": 1,
+                     "call": None if duration is None else duration // MINUTE_MICROS, "data": data_used}[kind]
+            result = ledger.apply(kind, pre, units, None if event["cost"] is None else int(event["cost"] * 100))
+        rated.append(_RATED("event", *(event[c] for c in _PASS), *result, version, None, event["file" + INNER], event["row" + INNER]))
     offers_js = json.dumps(ledger.offers if ledger else [])
     if ledger is not None:
-        for c in OUT_SCHEMA.names:
-            out[c].append(None)
-        out["rec"][-1], out["phone"][-1], out["credit_after_c"][-1] = "balance", phone, ledger.credit
-        out["version"][-1], out["offers"][-1] = version, offers_js
+        closing = dict.fromkeys(OUT_SCHEMA.names) | {"rec": "balance", "phone": phone, "credit_after_c": ledger.credit, "version": version, "offers": offers_js}
+        rated.append(_RATED(*closing.values()))
     balance.update((ledger.credit if ledger else 0, offers_js, version, known))
-    for k in seen:
-        held.updateValue((k,), (True,))
-    frame = pd.DataFrame(out)
-    for c in ("time_us", "cost_c", "credit_after_c", "left_after", "version", "_row", "amount", "data_used"):
-        frame[c] = pd.array([_none(v) for v in frame[c].tolist()], dtype="Int64")
-    return frame
+    seen.save()
+    return rated
 
 
 def rate_stream(spark: SparkSession, path: str, feeds: list[str], active_sims: DataFrame, active_offers: DataFrame,
-                out: str, event_order: bool = False, available_now: bool = True, max_files: int = 1):
+                out: str, event_order: bool = False, available_now: bool = True, max_files: int | None = None):
     """Start the rating stream over ``feeds`` under folder ``path``; returns the query.
 
-    The sink is ``out/events`` and the checkpoint ``out/checkpoint``. A micro-batch takes up to
-    ``max_files`` new files of each feed.
+    The sink is ``out/events`` and the checkpoint ``out/checkpoint``. A micro-batch takes
+    ``max_files`` new files of each feed, or by default as many as ``read_stream`` does.
     """
     stream = reduce(DataFrame.unionByName, [_feed_stream(spark, path, f, max_files) for f in feeds])
     joined = stream.join(_opening(active_sims, active_offers), "phone", "left")
     # Spark hands rows on as named tuples, whose fields can't start with an underscore.
-    joined = joined.toDF(*(c.removeprefix("_") + INNER * c.startswith("_") for c in joined.columns))
-    rated = joined.groupBy("phone").transformWithStateInPandas(PhoneRater(event_order), OUT_SCHEMA, "append", "none")
+    joined = joined.toDF(*(c.removeprefix("_") + INNER * c.startswith("_") for c in joined.columns)).select(*STREAMED)
+    rated = joined.groupBy("phone").transformWithState(PhoneRater(event_order), OUT_SCHEMA, "append", "none")
     writer = (rated.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/events"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -1,6 +1,7 @@
 import os
 import tempfile
 import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,3 +120,32 @@ def test_small_request_files_share_a_micro_batch(spark, sf0001):
     got = IS.run_stream_validated_ingest(spark, requests, f"{requests}/out")
     assert bag(got.collect()) == bag(_expected_sims(spark, requests).collect())
     assert _batches(spark, f"{requests}/out") == 1
+
+
+def test_small_call_files_share_a_micro_batch_in_order_of_arrival(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-small-")
+    for t in ("active_sims", "active_offers"):
+        _copy(sf0001, work, t)
+    files = _split(sf0001, work, "calls", 4)
+    expected = _expected_calls(sf0001)
+    # The files' names now run against the order in which they came.
+    for i, f in enumerate(files):
+        os.rename(f, f"{os.path.dirname(f)}/later-{9 - i}.parquet")
+    got = RS.run_stream_rate_calls(spark, work, f"{work}/out")
+    assert bag(got.collect()) == bag(expected)
+    assert _batches(spark, f"{work}/out") == 1
+
+
+def test_stream_rate_calls_file_by_file(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    files = _split(sf0001, work, "calls", 3)
+    # A file that comes again holds only calls that were seen.
+    again = f"{work}/calls.parquet/part-again.parquet"
+    pq.write_table(pq.read_table(files[0]), again)
+    sims, offers = RS.read_table(spark, sf0001, "active_sims", ordered=True), RS.read_table(spark, sf0001, "active_offers")
+    RS.rate_stream(spark, work, ["calls"], sims, offers, f"{work}/out", max_files=1).awaitTermination()
+    assert _batches(spark, f"{work}/out") == 4
+    events = spark.read.parquet(f"{work}/out/events").filter("rec = 'event'")
+    assert [r.outcome for r in events.filter("_file like '%part-again%'").select("outcome").distinct().collect()] == ["duplicate"]
+    first = events.filter("_file not like '%part-again%'").groupBy("outcome").count().collect()
+    assert {r.outcome: r["count"] for r in first} == dict(Counter(e[5] for e in _expected_calls(sf0001)))
