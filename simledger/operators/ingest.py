@@ -22,7 +22,7 @@ from simledger.catalog import (AS_OF, CALL_STATUSES, CUSTOMER_MIN_AGE, DAY_MICRO
 from simledger.functions.columns import conflicting, first_reason, too_long, younger_than
 from simledger.functions.first_come import accept_first_come, earliest_per_key
 from simledger.functions.fold import ordered_fold
-from simledger.sources.tables import SEQ, read_table, table_path, write_parquet
+from simledger.sources.tables import SEQ, read_table, stored as stored_rows, table_path, write_parquet
 from simledger.session import run_dir
 
 FEED_KIND = {"topups": "topup", "calls": "call", "messages": "message", "data_sessions": "data"}
@@ -520,7 +520,7 @@ def validate_rows(store: dict[str, DataFrame], table: str, rows: DataFrame, as_o
         held = stored.select(*key).distinct().withColumn(f"_held{i}", F.lit(True))
         taken = (taken.join(held, key, "left").withColumn("_taken", F.col("_taken") | F.coalesce(F.col(f"_held{i}"), F.lit(False)))
                  .drop(f"_held{i}"))
-    taken = taken.checkpoint()
+    taken = stored_rows(taken, "held-against-keys")
     fresh = taken.filter(~F.col("_taken"))
     free = _rules_of(table, fresh, store, as_of).drop("_taken")
     refused = _rules_of(table, taken.filter("_taken"), store, as_of).drop("_taken").withColumn("reason", F.coalesce("reason", F.lit("duplicate")))
@@ -533,7 +533,7 @@ def append_validated(store: dict[str, DataFrame], table: str, rows: DataFrame,
 
     Appended rows are numbered on from the stored ones, so the stored order stays.
     """
-    labelled = validate_rows(store, table, rows, as_of).checkpoint()
+    labelled = stored_rows(validate_rows(store, table, rows, as_of), f"labelled-{table}")
     accepted = labelled.filter(F.col("reason").isNull()).select(*TABLES[table].names, SEQ)
     rejects = labelled.filter(F.col("reason").isNotNull())
     if table not in store:
