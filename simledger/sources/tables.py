@@ -75,7 +75,7 @@ def publish(db: dict[str, DataFrame]) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False) -> str:
-    """Write ``df`` to a new folder (the write fails rather than replace existing data).
+    """Write ``df`` to a new folder, compressed with zstd (the write fails rather than replace existing data).
 
     With ``cluster`` (for partition columns with many values, such as dates) the
     rows are first range-partitioned on the partition columns, spread within a value by a hash of the whole row: each task then
@@ -87,7 +87,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by and cluster:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         w = df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
-    w = w.write.mode("errorifexists")
+    w = w.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
