@@ -49,6 +49,16 @@ def archive_offers(active_offers: DataFrame, inactive_offers: DataFrame, targets
     return Moved(outcomes, {"active_offers": new_active, "inactive_offers": new_archive})
 
 
+def expiry_date(df: DataFrame, archive: DataFrame, key: list[str], runs: list[dt.date]) -> DataFrame:
+    """``df`` with ``_gone``: the first of the dates ``runs`` on which ``expire_offers`` or ``expire_sims`` archives a row, else null.
+
+    It depends only on the row's own dates and on whether ``archive`` holds its ``key``.
+    """
+    held = archive.select(*key).distinct().withColumn("_held", F.lit(True))
+    due = F.filter(F.array(*(F.lit(day) for day in runs)), lambda day: (day >= F.col("expires_on")) & (day >= F.col("activated_on")))
+    return df.join(held, key, "left").withColumn("_gone", F.when(F.col("_held").isNull(), F.array_min(due))).drop("_held")
+
+
 def deactivate_offers(db: dict[str, DataFrame], plan: str, as_of: dt.date = AS_OF) -> Moved:
     """Withdraw one plan: archive every active offer of ``plan`` (exact name)."""
     targets = db["active_offers"].filter(F.col("plan_name") == F.lit(plan))
