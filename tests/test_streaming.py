@@ -1,7 +1,9 @@
+import json
 import os
 import tempfile
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,3 +151,46 @@ def test_stream_rate_calls_file_by_file(spark, sf0001):
     assert [r.outcome for r in events.filter("_file like '%part-again%'").select("outcome").distinct().collect()] == ["duplicate"]
     first = events.filter("_file not like '%part-again%'").groupBy("outcome").count().collect()
     assert {r.outcome: r["count"] for r in first} == dict(Counter(e[5] for e in _expected_calls(sf0001)))
+
+
+class _State(dict):
+    """A phone's state in memory, with the number of calls to it."""
+
+    calls, balance = 0, None
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+    def update(self, value):
+        self.calls, self.balance = self.calls + 1, value
+
+
+def _rate_made_up(state, days):
+    """Outcomes of calls made up for the test, one on each of ``days``."""
+    balance = SimpleNamespace(get=lambda: state.balance, update=state.update)
+    rows = [("300", json.dumps({"kind": "call", "_date": day, "time_us": 1, "_key": "", "_pre": "free", "_time": 0, "_file": "a", "_row": i}), '{"credit": 500}')
+            for i, day in enumerate(days)]
+    rated = [e for row in RS._rate_phone(iter(rows), balance, state, True) for e in json.loads(row.rated)]
+    return Counter(e["outcome"] for e in rated if "outcome" in e)
+
+
+def test_a_phone_with_few_events_needs_few_calls_to_the_state_store():
+    state = _State()
+    assert _rate_made_up(state, range(0, 360, 30)) == {"free": 12}
+    assert state.calls == 1 and not len(state)
+    assert _rate_made_up(state, range(0, 390, 30)) == {"duplicate": 12, "free": 1}
+
+
+def test_many_seen_events_are_kept_by_month():
+    state = _State()
+    assert _rate_made_up(state, range(200)) == {"free": 200}
+    assert _rate_made_up(state, range(100, 400)) == {"duplicate": 100, "free": 200}
+    assert len(state) == 14 and state.balance[-1] is None
+    state.calls = 0
+    assert _rate_made_up(state, [0, 1, 399, 400]) == {"duplicate": 3, "free": 1}
+    assert state.calls == 4
