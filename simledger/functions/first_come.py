@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from simledger.functions.fold import ordered_fold
 from simledger.functions.groups import smallest_reachable
@@ -32,11 +33,10 @@ def earliest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
 
     Rows with a null key part are never first.
     """
-    present = df.filter(_not_null(key))
-    first = present.groupBy(*key).agg(F.min(SEQ).alias("_min_seq"))
-    return (df.join(first, key, "left")
-            .withColumn("_first", F.coalesce(F.col(SEQ) == F.col("_min_seq"), F.lit(False)))
-            .drop("_min_seq"))
+    whole = _not_null(key)
+    # Rows without a whole key repeat none; their own place keeps them from gathering in one task.
+    same = Window.partitionBy(*key, F.when(~whole, F.col(SEQ)))
+    return df.withColumn("_first", whole & (F.col(SEQ) == F.min(SEQ).over(same)))
 
 
 def accept_first_come(df: DataFrame, eligible: F.Column, keys: list[list[str]]) -> DataFrame:

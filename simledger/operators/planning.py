@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simledger.catalog import AS_OF, MINUTE_MICROS, REPORT_YEAR, TABLES, USAGE_FEEDS
 from simledger.functions.first_come import earliest_per_key
 from simledger.operators.ingest import validate_feed
-from simledger.sources.tables import load_snapshot, read_table, stored, write_parquet
+from simledger.sources.tables import load_snapshot, read_table, write_parquet
 from simledger.session import run_dir
 
 #: The smallest top-up that is accepted, in euros.
@@ -99,18 +99,19 @@ def run_plan_advice(spark: SparkSession, path: str, year: int = REPORT_YEAR) ->
     return plan_advice(db["active_sims"], db["active_offers"], db["plans"], feeds)
 
 
-def holders_by_day(days: DataFrame, active_sims: DataFrame, inactive_sims: DataFrame) -> DataFrame:
-    """``days`` (phone, event_date) with the sim_code and tax_code that held the phone then, null if none did.
+def with_holder(usage: DataFrame, active_sims: DataFrame, inactive_sims: DataFrame) -> DataFrame:
+    """``usage`` (with phone and event_date) with the sim_code and tax_code that held the phone that day, null if none did.
 
     An archived SIM held its phone until the day before it was deactivated. Of several holders the
     one activated last counts, then an active before an archived one, then the largest code.
     """
     sims = active_sims.select("phone", "sim_code", "tax_code", "activated_on", F.lit(None).cast("date").alias("until"), F.lit(True).alias("active")).unionByName(
         inactive_sims.select("phone", "sim_code", "tax_code", "activated_on", F.col("deactivated_on").alias("until"), F.lit(False).alias("active")))
-    held = days.alias("d").join(sims.alias("s"), (F.col("d.phone") == F.col("s.phone")) & (F.col("s.activated_on") <= F.col("d.event_date"))
-                                & (F.col("s.until").isNull() | (F.col("d.event_date") < F.col("s.until"))))
-    last = held.groupBy("d.phone", "d.event_date").agg(F.max(F.struct("s.activated_on", "s.active", "s.sim_code", "s.tax_code")).alias("held"))
-    return last.select("phone", "event_date", "held.sim_code", "held.tax_code")
+    by_phone = sims.groupBy("phone").agg(F.sort_array(F.collect_list(F.struct("activated_on", "active", "sim_code", "tax_code", "until")), asc=False).alias("_sims"))
+    day = F.col("event_date")
+    holds = F.filter("_sims", lambda s: (s["activated_on"] <= day) & (s["until"].isNull() | (day < s["until"])))
+    held = usage.join(by_phone, "phone", "left").withColumn("_held", F.get(holds, F.lit(0)))
+    return held.select(*usage.columns, "_held.sim_code", "_held.tax_code")
 
 
 def run_usage_by_sim_holder(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -119,13 +120,11 @@ def run_usage_by_sim_holder(spark: SparkSession, path: str, out: str | None = No
     The rows of each feed are written with their holder under ``out``.
     """
     out = out or run_dir(spark, "usage_by_sim_holder")
-    db = load_snapshot(spark, path, ("active_sims", "inactive_sims", *USAGE_FEEDS))
-    days = reduce(DataFrame.union, [db[f].select("phone", "event_date") for f in USAGE_FEEDS]).distinct()
-    holders = stored(holders_by_day(days, db["active_sims"], db["inactive_sims"]), "phone-holders")
+    db = load_snapshot(spark, path, ("active_sims", "inactive_sims"))
     parts = []
     for feed in USAGE_FEEDS:
         rows = earliest_per_key(read_table(spark, path, feed, ordered=True), list(TABLES[feed].key)).where("_first").select(*TABLES[feed].names)
-        write_parquet(rows.join(holders, ["phone", "event_date"], "left"), f"{out}/{feed}")
+        write_parquet(with_holder(rows, db["active_sims"], db["inactive_sims"]), f"{out}/{feed}")
         money = {"topups": ("amount", "0"), "calls": ("0", "cost"), "messages": ("0", "cost")}.get(feed, ("0", "0"))
         parts.append(spark.read.parquet(f"{out}/{feed}").select("phone", "sim_code", "tax_code", "event_date", F.expr(money[0]).cast("long").alias("topped"),
                                                                 F.expr(money[1]).cast("decimal(17,2)").alias("cost")))

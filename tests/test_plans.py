@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from simledger.functions.first_come import earliest_per_key
 from simledger.functions.fold import ordered_fold
+from simledger.operators import planning
 from simledger.operators import quality as Q
 from simledger.operators import reports as R
 from simledger.sources.tables import SEQ, read_table
@@ -47,3 +49,16 @@ def test_arrival_order_of_several_files_shuffles_no_rows(spark, tmp_path):
     plans = read_table(spark, str(tmp_path), "plans", ordered=True)
     assert "hashpartitioning" not in _plan(plans)
     assert plans.select(SEQ).distinct().count() == 60
+
+
+def test_first_rows_of_keys_are_found_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, 3), ("a", 1, 2), ("a", None, 1), ("a", None, 0), ("b", 1, 4)], f"k string, t int, {SEQ} long")
+    first = earliest_per_key(rows, ["k", "t"])
+    assert _plan(first).count("Arguments: hashpartitioning") == 1
+    assert {r[SEQ] for r in first.where("_first").collect()} == {2, 4}
+
+
+def test_holders_of_phones_are_found_without_a_row_for_each_day(spark, sf001):
+    calls, *sims = (read_table(spark, sf001, t) for t in ("calls", "active_sims", "inactive_sims"))
+    plan = _plan(planning.with_holder(calls, *sims))
+    assert "hashpartitioning(phone" in plan and not any("event_date" in line for line in plan.splitlines() if "hashpartitioning" in line)
