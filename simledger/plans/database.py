@@ -47,7 +47,7 @@ def load_database(raw: dict[str, DataFrame], out: str, as_of: dt.date = AS_OF) -
     """
     held, counts = {}, []
     for table in LOAD_ORDER:
-        labelled = stored(label_table(table, raw[table], held, as_of), f"labelled-{table}")
+        labelled = stored(label_table(table, raw[table], held, as_of), f"labelled-{table}", "zstd")
         held[table] = labelled.where("reason is null").drop("reason")
         names = TABLES[table].names
         write_tables({table_path(out, table): held[table].select(*names),
