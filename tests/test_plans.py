@@ -6,6 +6,7 @@ from simledger.functions.first_come import earliest_per_key
 from simledger.functions.fold import ordered_fold
 from simledger.operators import planning
 from simledger.operators import quality as Q
+from simledger.operators import rating as RT
 from simledger.operators import reports as R
 from simledger.sources.tables import SEQ, read_table
 
@@ -62,3 +63,9 @@ def test_holders_of_phones_are_found_without_a_row_for_each_day(spark, sf001):
     calls, *sims = (read_table(spark, sf001, t) for t in ("calls", "active_sims", "inactive_sims"))
     plan = _plan(planning.with_holder(calls, *sims))
     assert "hashpartitioning(phone" in plan and not any("event_date" in line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_rated_events_are_kept_in_small_files(spark, sf0001):
+    tables = [read_table(spark, sf0001, t, ordered=True) for t in ("calls", "active_sims", "active_offers")]
+    files = RT.rate({"call": tables[0]}, *tables[1:]).events.inputFiles()
+    assert files and all(".zstd." in f for f in files)
