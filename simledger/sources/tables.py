@@ -106,19 +106,19 @@ def write_tables(frames: dict[str, DataFrame], partition_by: list[str] | None =
             job.result()
 
 
-def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     A lost executor then makes later steps read the files again, and not the work before them. The
-    shuffle files of the work are removed at once, as nothing reads them again. As ``codec``, zstd makes
-    smaller files for some more time.
+    shuffle files of the work are removed at once, as nothing reads them again. ``codec`` compresses the files
+    other than the session does: zstd makes them smaller for some more time.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     before = spark.conf.get(CLEAN_SHUFFLES, "false")
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        df.write.option("compression", codec).parquet(path)
+        df.write.parquet(path, compression=codec)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
