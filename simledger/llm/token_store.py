@@ -34,6 +34,8 @@ SAMPLE = 256
 FILE_TEXT_BYTES = 32 << 20
 #: Words whose ids a process remembers, and the bytes of those that it never forgets for longer ones.
 KNOWN_WORDS, SHORT_WORD = 600_000, 8
+#: A character that ends each of several words encoded as one text, and their number.
+MARK, WORDS_AT_ONCE = "\x01", 500
 #: Documents that a reading task returns at once.
 ROWS = 500
 
@@ -98,12 +100,33 @@ class TokenFile:
         return self.ids[self.end(i - 1) if i else 0:self.end(i)]
 
 
+def encode_words(tokenizer, words: list[str], kind: str) -> list[bytes]:
+    """Each word's ids, as numbers of type ``kind``.
+
+    A text for each word costs more than its tokens do, so many words make one text, each with ``MARK`` behind
+    it. Every such mark gives its id, so if there are as many of them as words, each ends one word.
+    """
+    def ids(texts):
+        return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    mark, width, out = ids([MARK])[0], np.dtype(kind).itemsize, []
+    groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)] if len(mark) == 1 else []
+    for group, found in zip(groups, ids([f" {MARK} ".join([*group, ""]) for group in groups])):
+        ends = np.flatnonzero(found == mark[0])
+        if len(ends) == len(group):
+            data, ends = found.tobytes(), (ends * width).tolist()
+            out += [data[a:b] for a, b in zip([0, *(e + width for e in ends)], ends)]
+        else:
+            out += [x.tobytes() for x in ids(group)]
+    return out if groups else [x.tobytes() for x in ids(words)]
+
+
 @lru_cache(maxsize=1)
 def _word_encoder(tokenizer_json: str):
     """A function from a text to its ids, which remembers the ids of words for later tasks of its process too.
 
     The tokenizer drops white space and no token spans it, so a text's ids are its
-    words' ids in a row. Words not met before are encoded in one call.
+    words' ids in a row. Words not met before are encoded together.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -119,10 +142,9 @@ def _word_encoder(tokenizer_json: str):
             if len(kept) < KNOWN_WORDS // 2:
                 known.update(kept)
         words = [t.split() for t in texts]
-        new = list({w for row in words for w in row}.difference(known))
-        for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[w] = np.array(e.ids, kind).tobytes()
-        return [b"".join([known[w] for w in row]) for row in words]
+        new = list(set().union(*words).difference(known))
+        known.update(zip(new, encode_words(tokenizer, [w.decode() for w in new], kind)))
+        return [b"".join(map(known.__getitem__, row)) for row in words]
 
     return encode, tokenizer.get_vocab_size()
 

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -161,6 +162,15 @@ def test_running_sum_over_files_leaves_out_their_documents(spark, tmp_path, caps
     assert single and not any("doc_ids" in x for x in single)
 
 
+def test_words_encoded_together_keep_their_own_ids():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up for the test: words of several tokens, one without any letter, and one that holds the mark itself.
+    plain = [f"wörd{i}'s-end." for i in range(token_store.WORDS_AT_ONCE + 3)] + ["\u0301", "..."]
+    for given in (plain, [*plain, f"a{token_store.MARK}b"], [token_store.MARK], []):
+        assert token_store.encode_words(tokenizer, given, "<u2") == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u2").tobytes() for w in given]
+
+
 def test_bounds_of_a_token_file():
     import numpy as np
     counts = np.random.default_rng(0).integers(1, 5000, 3000)
